@@ -1,12 +1,18 @@
 """Row numbers within groups that stay balanced when one group is huge.
 
 ``row_number() OVER (PARTITION BY keys ORDER BY o)`` sends every row of a
-group to one task. Here the rows are instead laid out in one global order by
-range partitioning on ``(keys, o)``, so a large group spreads over several
-partitions. Each row's global position comes from its partition's offset (one
-small row per partition) plus its place in the partition; its number within
-the group is its position minus the group's first position, found by a
-partially aggregated ``min``.
+group to one task. Here each group is cut into blocks of consecutive ``o``
+values (``floor(o / block_size)``), so no window partition holds more than
+``block_size`` rows:
+
+1. number rows within each (group, block);
+2. count rows per (group, block), a partially aggregated grouping;
+3. over those counts, one small row per block, a running sum gives each
+   block's offset inside its group;
+4. a row's number is its block's offset plus its number inside the block.
+
+Everything is deterministic, so a recomputation after executor loss gives
+the same numbers.
 """
 
 from __future__ import annotations
@@ -18,39 +24,35 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import null_safe_equal
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
+DEFAULT_BLOCK = 1 << 16
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... within each group of ``keys`` by ascending ``order``.
+def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Number rows 1, 2, ... within each group of ``keys`` by ascending integer ``order``.
 
-    NULL keys form one group each value, as in ``GROUP BY``. ``order`` must be
-    unique within a group so the numbering is deterministic and survives a
-    recomputation after executor loss.
+    NULL keys group together, as in ``GROUP BY``. ``order`` must be unique
+    within a group, so the numbering is deterministic; a NULL ``order`` sorts
+    first. Block sizes bound the per-task work when ``order`` values are
+    roughly dense (record ids); a group then needs one offset row per block.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
-    laid = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("__pos", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__pos", _LOCAL_BITS))
-        .withColumn("__local", F.col("__pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    o = F.col(order)
+    with_block = df.withColumn("__block", F.coalesce(F.floor(o / F.lit(block_size)), F.lit(None).cast("bigint")))
+    parts = [*keys, "__block"]
+    inner = with_block.withColumn(
+        "__inner", F.row_number().over(Window.partitionBy(*parts).orderBy(o.asc_nulls_first()))
     )
-    # One row per range partition: at most ``n`` rows, so broadcasting is safe.
-    sizes = laid.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__part",
+    sizes = with_block.groupBy(*parts).agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.withColumn(
+        "__offset",
         F.coalesce(
-            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__size").over(
+                Window.partitionBy(*keys)
+                .orderBy(F.col("__block").asc_nulls_first())
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
-        ).alias("__offset"),
-    )
-    placed = laid.join(F.broadcast(offsets), "__part").withColumn("__global", F.col("__offset") + F.col("__local"))
-    starts = placed.groupBy(*keys).agg(F.min("__global").alias("__start"))
-    starts = starts.select(*[F.col(k).alias("__k_" + k) for k in keys], "__start")
-    joined = placed.join(
-        starts, null_safe_equal([placed[k] for k in keys], [starts["__k_" + k] for k in keys]), "inner"
-    )
-    return joined.select(*df.columns, (F.col("__global") - F.col("__start") + 1).alias(out))
+        ),
+    ).select(*[F.col(k).alias("__k_" + k) for k in parts], "__offset")
+    cond = null_safe_equal([inner[k] for k in parts], [offsets["__k_" + k] for k in parts])
+    joined = inner.join(offsets, cond, "inner")
+    return joined.select(*df.columns, (F.col("__offset") + F.col("__inner")).cast("bigint").alias(out))

@@ -31,6 +31,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (decimal.Decimal, int, np.integer, np.floating, float)):
