@@ -132,13 +132,16 @@ def fill_preview(dated: DataFrame) -> DataFrame:
     """
     slim = dated.select("UniqueID", "ParcelID", "PropertyAddress")
     pairs = peer_pairs(slim, "ParcelID", "UniqueID", F.col("PropertyAddress").isNull())
-    return pairs.select(
+    # Ties on ParcelID are broken by the pair's ids so the range sort can cut a
+    # parcel with many sales across several tasks.
+    ordered = pairs.orderBy(F.col("a_ParcelID").asc_nulls_first(), "a_UniqueID", "b_UniqueID")
+    return ordered.select(
         F.col("a_ParcelID").alias("ParcelID"),
         F.col("a_PropertyAddress").alias("PropertyAddress"),
         F.col("b_ParcelID").alias("DonorParcelID"),
         F.col("b_PropertyAddress").alias("DonorAddress"),
         F.coalesce("a_PropertyAddress", "b_PropertyAddress").alias("FilledAddress"),
-    ).orderBy(F.col("ParcelID").asc_nulls_first())
+    )
 
 
 def unfilled_audit(filled: DataFrame) -> DataFrame:
