@@ -1,0 +1,79 @@
+"""A keyed table kept current by merging batches, safe to restart.
+
+Plain Parquet files cannot be updated in place, so each applied batch writes a
+complete new version of the table under the store's folder and then appends
+one row to the store's commit log naming that version. Readers always use the
+newest committed version. A batch whose id is already in the log is skipped,
+so re-applying a batch after a stop changes nothing; a version written but not
+committed when a stop hit is simply ignored and the batch is applied again.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType(), False),
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("path", T.StringType(), False),
+    ]
+)
+
+
+class KeyedStore:
+    """Versions of one table under ``folder``, with a commit log of applied batch ids."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.folder}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+        except Exception:  # no commit yet: the log folder does not exist
+            return None
+
+    def _entries(self) -> list[tuple[str, int, str]]:
+        log = self._log()
+        if log is None:
+            return []
+        # The log holds one small row per applied batch.
+        return [(r.batch_id, r.seq, r.path) for r in log.orderBy("seq").collect()]
+
+    def applied(self) -> set[str]:
+        """Ids of the batches already merged."""
+        return {b for b, _, _ in self._entries()}
+
+    def current(self) -> DataFrame:
+        """The newest committed version (empty with the store's schema before any batch)."""
+        entries = self._entries()
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(entries[-1][2])
+
+    def apply(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write ``merge(current)`` as the next version and commit it under ``batch_id``.
+
+        Returns False, doing nothing, when the batch was applied before.
+        """
+        entries = self._entries()
+        if batch_id in {b for b, _, _ in entries}:
+            return False
+        seq = entries[-1][1] + 1 if entries else 0
+        path = f"{self.folder}/v-{seq:08d}-{uuid.uuid4().hex}"
+        merge(self.current()).select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
+        self.spark.createDataFrame([(batch_id, seq, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._log_path
+        )
+        return True
