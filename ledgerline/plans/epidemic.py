@@ -18,7 +18,8 @@ from ledgerline.operators.metrics import running_total
 from ledgerline.operators.relational import matching, present, ranked, top
 from ledgerline.plans.sqltext import count_sql, percent_sql
 from ledgerline.session import run_folder
-from ledgerline.sources.tables import publish_view, scan, store_table
+from ledgerline.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS
+from ledgerline.sources.tables import publish_view, read_extract, scan, store_table
 
 DEFAULT_PATTERN = "united kingdom"
 
@@ -593,3 +594,40 @@ SELECT continent, date, new_vaccinations,
        CAST(SUM(new_vaccinations) OVER (PARTITION BY continent ORDER BY date) AS BIGINT) AS RollingVaccinations
 FROM daily
 """
+
+
+# ---------------------------------------------------------------- one wide source split in two
+
+# Shared keys of the two daily tables and the columns each keeps from a wide daily source.
+WIDE_KEYS = ["iso_code", "continent", "location", "date"]
+WIDE_GROUPS = {
+    "epi_deaths": WIDE_KEYS + [
+        "population", "total_cases", "new_cases", "total_deaths", "new_deaths", "last_updated",
+    ],
+    "epi_vaccinations": WIDE_KEYS + ["new_vaccinations", "total_vaccinations", "last_updated"],
+}
+
+WIDE_SCHEMA = T.StructType(
+    [f for f in EPI_DEATHS.fields]
+    + [f for f in EPI_VACCINATIONS.fields if f.name in ("new_vaccinations", "total_vaccinations")]
+)
+
+
+def split_wide_source(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Read a wide daily CSV source with a declared schema and split it into the two daily tables.
+
+    A row goes to a table unless all of that table's measures are NULL on it,
+    so a day reported only for vaccinations does not become an empty deaths
+    row. Keys and publication time are shared by both tables.
+    """
+    wide = read_extract(spark, path, WIDE_SCHEMA)
+    measures = {
+        name: [c for c in cols if c not in WIDE_KEYS and c != "last_updated"] for name, cols in WIDE_GROUPS.items()
+    }
+    out = {}
+    for name, cols in WIDE_GROUPS.items():
+        present_any = F.lit(False)
+        for c in measures[name]:
+            present_any = present_any | F.col(c).isNotNull()
+        out[name] = wide.filter(present_any).select(*cols)
+    return out

@@ -8,8 +8,6 @@ deleting or appending to anything an earlier run wrote.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,12 +75,12 @@ def snapshot(df: DataFrame, name: str) -> DataFrame:
     return copy
 
 
-# CSV options for dashboard extracts: keep blanks as they are and write NULL as
-# the conventional \N marker so an empty string and a NULL stay distinguishable.
+# CSV options for extracts: keep blanks as they are and write NULL as the
+# conventional \N marker; an empty string is written as "" and read back as
+# empty, so it stays distinguishable from NULL.
 EXTRACT_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
@@ -104,20 +102,3 @@ def export_extract(df: DataFrame, folder: str, name: str) -> str:
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an extract written by :func:`export_extract` back with its schema."""
     return spark.read.options(**EXTRACT_OPTIONS).schema(schema).csv(path)
-
-
-def split_table(df: DataFrame, keys: Sequence[str], groups: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """Split one wide table into narrow ones that share ``keys``.
-
-    A row lands in a narrow table unless every one of that table's own
-    columns is NULL there, so a day reported in only one part of the wide
-    source does not appear as an empty row in the other.
-    """
-    out = {}
-    for name, cols in groups.items():
-        own = [c for c in cols if c not in keys]
-        present = F.lit(False)
-        for c in own:
-            present = present | F.col(c).isNotNull()
-        out[name] = df.filter(present).select(*[F.col(c) for c in cols])
-    return out

@@ -61,3 +61,15 @@ def test_count_value_reads_text_counts(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(count_value("t")).collect()]
     assert got == [10, 9, 0, 0, -3, 4, None, None, None, None]
+
+
+def test_extract_round_trip_keeps_blanks_and_nulls(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ledgerline.sources.tables import export_extract, read_extract
+
+    schema = T.StructType([T.StructField("s", T.StringType()), T.StructField("x", T.DoubleType())])
+    rows = [("", 1.0), (None, None), ("  padded ", 2.5), ('has "quotes", and commas', -0.0), ("\\N text", 3.0)]
+    df = spark.createDataFrame(rows, schema)
+    back = read_extract(spark, export_extract(df, str(tmp_path), "x"), schema)
+    assert [tuple(r) for r in back.collect()] == rows
