@@ -1,11 +1,16 @@
 """A keyed table kept current by merging batches, safe to restart.
 
-Plain Parquet files cannot be updated in place, so each applied batch writes a
-complete new version of the table under the store's folder and then appends
-one row to the store's commit log naming that version. Readers always use the
-newest committed version. A batch whose id is already in the log is skipped,
-so re-applying a batch after a stop changes nothing; a version written but not
-committed when a stop hit is simply ignored and the batch is applied again.
+Plain Parquet files cannot be updated in place, so the table is stored as
+buckets (by default one; callers pick a bucket expression such as the month
+of a report or a hash of a parcel). Applying a batch reads only the buckets
+the batch touches, merges, and writes those buckets as a new version; the
+other buckets stay where they are. One row appended to the store's commit log
+then names the new version and its buckets. Readers see, for each bucket, its
+newest committed version.
+
+A batch whose id is already in the log is skipped, so re-applying a batch
+after a stop changes nothing; a version written but not committed when a stop
+hit is ignored and the batch is applied again.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,58 +27,112 @@ LOG_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType(), False),
         T.StructField("seq", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("buckets", T.ArrayType(T.StringType(), False), False),
     ]
 )
 
+BUCKET = "__bucket"
+
 
 class KeyedStore:
-    """Versions of one table under ``folder``, with a commit log of applied batch ids."""
+    """Bucketed versions of one table under ``folder``, with a commit log of applied batch ids.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+    ``bucket`` maps a row to its bucket label (text without ``/``). A merge
+    must only ever combine rows of the same bucket: every key lives in exactly
+    one bucket, and a merged bucket is never empty when its batch had rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        bucket: Callable[[], Column] | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self.bucket = bucket or (lambda: F.lit("all"))
+        self._known: list[tuple[str, int, str, list[str]]] | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.folder}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-        except Exception:  # no commit yet: the log folder does not exist
-            return None
+    def _entries(self) -> list[tuple[str, int, str, list[str]]]:
+        """The commit log, read once per store object and then kept current by this object's commits.
+
+        One store object is the only writer of its folder while it runs; a
+        restarted job builds a new object, which reads the log again.
+        """
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+                # The log holds one small row per applied batch.
+                self._known = [(r.batch_id, r.seq, r.path, list(r.buckets)) for r in log.orderBy("seq").collect()]
+            except Exception:  # no commit yet: the log folder does not exist
+                self._known = []
+        return self._known
+
+    def _commit(self, batch_id: str, seq: int, path: str, buckets: list[str]) -> None:
+        self.spark.createDataFrame([(batch_id, seq, path, buckets)], LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._log_path)
+        self._entries().append((batch_id, seq, path, buckets))
 
-    def _entries(self) -> list[tuple[str, int, str]]:
-        log = self._log()
-        if log is None:
-            return []
-        # The log holds one small row per applied batch.
-        return [(r.batch_id, r.seq, r.path) for r in log.orderBy("seq").collect()]
+    def _bucket_paths(self, entries) -> dict[str, str]:
+        newest: dict[str, str] = {}
+        for _, _, path, buckets in entries:
+            for b in buckets:
+                newest[b] = f"{path}/{BUCKET}={b}"
+        return newest
 
     def applied(self) -> set[str]:
         """Ids of the batches already merged."""
-        return {b for b, _, _ in self._entries()}
+        return {e[0] for e in self._entries()}
 
-    def current(self) -> DataFrame:
-        """The newest committed version (empty with the store's schema before any batch)."""
-        entries = self._entries()
-        if not entries:
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(entries[-1][2])
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def apply(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``merge(current)`` as the next version and commit it under ``batch_id``.
+    def current(self) -> DataFrame:
+        """The table: every bucket's newest committed version."""
+        return self._read(sorted(self._bucket_paths(self._entries()).values()))
+
+    def apply(self, batch_id: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` into the buckets it touches and commit them under ``batch_id``.
 
-        Returns False, doing nothing, when the batch was applied before.
+        ``merge(stored rows of the touched buckets, batch)`` returns the new
+        rows of those buckets. Returns False, doing nothing, when the batch was
+        applied before.
         """
         entries = self._entries()
-        if batch_id in {b for b, _, _ in entries}:
+        if batch_id in {e[0] for e in entries}:
             return False
+        # One small row per distinct bucket label the batch touches.
+        touched = sorted(r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect())
+        if not touched:
+            return False
+        paths = self._bucket_paths(entries)
+        stored = self._read([paths[b] for b in touched if b in paths])
         seq = entries[-1][1] + 1 if entries else 0
         path = f"{self.folder}/v-{seq:08d}-{uuid.uuid4().hex}"
-        merge(self.current()).select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
-        self.spark.createDataFrame([(batch_id, seq, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path
+        merged = merge(stored, batch).select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        # One task and one file per bucket; size the buckets so each stays a few GB at most.
+        merged.withColumn(BUCKET, self.bucket()).repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        self._commit(batch_id, seq, path, touched)
+        return True
+
+    def append(self, batch_id: str, batch: DataFrame) -> bool:
+        """Add ``batch``'s rows as a new part without reading stored rows (an append-only log)."""
+        entries = self._entries()
+        if batch_id in {e[0] for e in entries}:
+            return False
+        seq = entries[-1][1] + 1 if entries else 0
+        path = f"{self.folder}/p-{seq:08d}-{uuid.uuid4().hex}"
+        batch.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(
+            f"{path}/{BUCKET}={seq}"
         )
+        self._commit(batch_id, seq, path, [str(seq)])
         return True
