@@ -49,17 +49,47 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], right_prefix:
     return left.join(r, cond, "inner")
 
 
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Keys holding more rows than a fair share of one task, with how many tasks to split each over.
+
+    A share is ``rows / partitions``; a key with ``n`` rows gets
+    ``ceil(n / share)`` salts. At most ``partitions`` keys can exceed a share,
+    so the result has at most that many rows and is safe to broadcast.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    share = max(1, total // parts)
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.filter(F.col("__n") > share).select(
+        key, F.ceil(F.col("__n") / F.lit(share)).cast("int").alias("__salts")
+    )
+
+
 def peer_pairs(df: DataFrame, key: str, row_id: str, left_filter: Column | None = None) -> DataFrame:
     """Every ordered pair of different rows sharing ``key`` (a NULL key never pairs).
 
     Output columns are the left row's columns prefixed ``a_`` and the right
     row's prefixed ``b_``. The result grows with the square of rows per key,
     so narrow the left side with ``left_filter`` whenever possible.
+
+    A key with more rows than one task's fair share is salted: its right-side
+    rows are spread over several salts by a hash of ``row_id`` and its
+    left-side rows are copied to each salt, so its pairs are produced by
+    several tasks instead of one.
     """
+    hot = F.broadcast(hot_keys(df, key))
     a = df if left_filter is None else df.filter(left_filter)
-    a = a.select([F.col(c).alias("a_" + c) for c in df.columns])
-    b = df.select([F.col(c).alias("b_" + c) for c in df.columns])
-    return a.join(b, (a["a_" + key] == b["b_" + key]) & (a["a_" + row_id] != b["b_" + row_id]), "inner")
+    a = a.join(hot, key, "left").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
+    )
+    b = df.join(hot, key, "left").withColumn(
+        "__salt", F.pmod(F.xxhash64(F.col(row_id)), F.coalesce(F.col("__salts"), F.lit(1)).cast("long")).cast("int")
+    )
+    a = a.select([F.col(c).alias("a_" + c) for c in df.columns] + [F.col("__salt").alias("a__salt")])
+    b = b.select([F.col(c).alias("b_" + c) for c in df.columns] + [F.col("__salt").alias("b__salt")])
+    cond = (a["a_" + key] == b["b_" + key]) & (a["a__salt"] == b["b__salt"]) & (a["a_" + row_id] != b["b_" + row_id])
+    return a.join(b, cond, "inner").drop("a__salt", "b__salt")
 
 
 def having_key_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
