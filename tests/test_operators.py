@@ -73,3 +73,87 @@ def test_extract_round_trip_keeps_blanks_and_nulls(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     back = read_extract(spark, export_extract(df, str(tmp_path), "x"), schema)
     assert [tuple(r) for r in back.collect()] == rows
+
+
+def test_peer_pairs_with_a_hot_key_match_brute_force(spark):
+    from ledgerline.operators.relational import peer_pairs
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        # Most rows share one key, so it is salted across several tasks.
+        k = "hot" if i < 200 else rng.choice(["a", "b", None])
+        rows.append((i, k, rng.choice([None, "x", "y"])))
+    df = spark.createDataFrame(rows, "id long, k string, v string")
+    got = peer_pairs(df, "k", "id", F.col("v").isNull()).select("a_id", "b_id").collect()
+    want = [(a[0], b[0]) for a in rows for b in rows if a[2] is None and a[1] is not None and a[1] == b[1] and a[0] != b[0]]
+    assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_align_and_semi_join(spark):
+    from ledgerline.operators.relational import align, having_key_in
+
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, x long")
+    right = spark.createDataFrame([("a", 10), ("a", 20), ("c", 30), (None, 40)], "k string, y long")
+    pairs = align(left, right, ["k"], "r_", ["k"])
+    assert pairs.columns == ["k", "x", "r_k", "y"]
+    assert sorted((r.x, r.y) for r in pairs.collect()) == [(1, 10), (1, 20), (2, 10), (2, 20)]
+    kept = having_key_in(left, right, "k")
+    assert sorted(r.x for r in kept.collect()) == [1, 2]
+
+
+def test_totals_peaks_and_rates(spark):
+    from ledgerline.operators.metrics import peak_rate, peak_share, peaks, pooled_rate, totals
+
+    df = spark.createDataFrame(
+        [("a", 100.0, 5.0), ("a", 100.0, 9.0), ("b", 0.0, 3.0), ("b", 0.0, None)], "k string, pop double, n double"
+    )
+    assert totals(df, [], {"s": "n"}).first().s == 17.0
+    assert sorted(tuple(r) for r in peaks(df, ["k"], {"m": "n"}).collect()) == [("a", 9.0), ("b", 3.0)]
+    shares = {r.k: r.share for r in peak_share(df, ["k"], "n", "pop", "peak", "share").collect()}
+    assert shares == {"a": 9.0, "b": None}
+    rate = df.groupBy("k").agg(peak_rate("n", "pop").alias("r"), pooled_rate("n", "pop").alias("p"))
+    # Divided first, then multiplied: 14 / 200 * 100 in doubles.
+    assert {r.k: (r.r, r.p) for r in rate.collect()} == {"a": (9.0, 14 / 200 * 100), "b": (None, None)}
+    empty = totals(df.filter("false"), [], {"s": "n"}).collect()
+    assert len(empty) == 1 and empty[0].s is None
+
+
+def test_running_total_shares_ties_and_carries_over_nulls(spark):
+    from ledgerline.operators.metrics import running_total
+
+    df = spark.createDataFrame(
+        [("a", 1, None), ("a", 2, 5), ("a", 2, 1), ("a", 3, None), ("a", 4, 2)], "k string, d int, v long"
+    )
+    got = sorted((r.d, r.v, r.t) for r in running_total(df, "v", ["k"], "d", "t").collect())
+    assert [t for _, _, t in got] == [None, 6, 6, 6, 8]
+
+
+def test_typed_insert_update_derive_and_top(spark):
+    from pyspark.sql import types as T
+
+    from ledgerline.operators.cleaning import derive, update
+    from ledgerline.operators.relational import excluding, ranked, top
+    from ledgerline.sources.tables import insert_typed
+
+    df = spark.createDataFrame([("1", "2020-01-02"), ("7", None), ("3", "2020-05-01")], "a string, b string")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("d", T.DateType())])
+    typed = insert_typed(df, schema)
+    assert typed.schema == schema
+    assert update(typed, "n", F.col("n") * 2).schema == schema
+    assert derive(typed, {"m": F.col("n") + 1}).columns == ["n", "d", "m"]
+    assert [r.n for r in top(typed, 2, "n").collect()] == [1, 3]
+    assert [r.n for r in ranked(typed, "d").collect()] == [3, 1, 7]
+    words = spark.createDataFrame([("World",), ("world ",), ("Asia",), (None,)], "w string")
+    assert [r.w for r in excluding(words, "w", ["WORLD"]).collect()] == ["Asia"]
+
+
+def test_snapshot_survives_input_change(spark, tmp_path):
+    from ledgerline.sources.tables import snapshot
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(1,), (2,)], "x long").write.parquet(path)
+    snap = snapshot(spark.read.parquet(path).filter("x > 0"), "snap_test")
+    spark.createDataFrame([(3,)], "x long").write.mode("append").parquet(path)
+    assert sorted(r.x for r in spark.table("snap_test").collect()) == [1, 2]
+    assert snap.count() == 2
