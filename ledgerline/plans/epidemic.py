@@ -631,3 +631,89 @@ def split_wide_source(spark: SparkSession, path: str) -> dict[str, DataFrame]:
             present_any = present_any | F.col(c).isNotNull()
         out[name] = wide.filter(present_any).select(*cols)
     return out
+
+
+# ---------------------------------------------------------------- reporting audits
+
+
+def reporting_gaps(deaths: DataFrame) -> DataFrame:
+    """Per location: its first and last reported day, days reported, days missing in between, longest gap.
+
+    Repeats and revisions of a day count once. After the distinct step a
+    location has one row per day, so its window partition is bounded by the
+    date span.
+    """
+    days = deaths.filter(F.col("location").isNotNull() & F.col("date").isNotNull()).select(
+        "location", F.to_date("date").alias("day")
+    ).distinct()
+    w = Window.partitionBy("location").orderBy("day")
+    stepped = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)) - 1)
+    return stepped.groupBy("location").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days_reported"),
+        (F.datediff(F.max("day"), F.min("day")) + 1 - F.count(F.lit(1))).cast("bigint").alias("days_missing"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
+    )
+
+
+def revision_impact(deaths: DataFrame) -> DataFrame:
+    """Per location: new cases summed over every delivered row against the latest revision of each day.
+
+    Counting every row, as the totals and rankings do, counts re-deliveries
+    twice and keeps superseded revisions; the latest-revision sum is what the
+    publisher last said. Both sums are grouped aggregates; the latest row per
+    day is a grouped ``max_by``.
+    """
+    rows = deaths.filter(F.col("location").isNotNull())
+    latest = (
+        rows.groupBy("location", "date")
+        .agg(F.max_by("new_cases", "last_updated").alias("new_cases"), F.count(F.lit(1)).alias("n"))
+        .groupBy("location")
+        .agg(
+            F.sum("new_cases").alias("cases_latest"),
+            F.count_if(F.col("n") > 1).alias("days_redelivered"),
+        )
+    )
+    every = rows.groupBy("location").agg(F.sum("new_cases").alias("cases_all_rows"))
+    return every.join(latest, "location").select(
+        "location",
+        "cases_all_rows",
+        "cases_latest",
+        (F.col("cases_all_rows") - F.col("cases_latest")).alias("overcount"),
+        "days_redelivered",
+    )
+
+
+def run_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_gaps(_deaths(spark, root))
+
+
+def run_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    return revision_impact(_deaths(spark, root))
+
+
+REPORTING_GAPS_SQL = """
+WITH days AS (
+  SELECT DISTINCT location, CAST(date AS DATE) AS day FROM epi_deaths
+  WHERE location IS NOT NULL AND date IS NOT NULL),
+stepped AS (
+  SELECT location, day, datediff('day', lag(day) OVER (PARTITION BY location ORDER BY day), day) - 1 AS gap
+  FROM days)
+SELECT location, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS days_reported,
+       CAST(datediff('day', MIN(day), MAX(day)) + 1 - COUNT(*) AS BIGINT) AS days_missing,
+       CAST(coalesce(MAX(gap), 0) AS BIGINT) AS longest_gap
+FROM stepped GROUP BY location
+"""
+
+REVISION_IMPACT_SQL = """
+WITH per_day AS (
+  SELECT location, date, arg_max_null(new_cases, last_updated) AS new_cases, COUNT(*) AS n
+  FROM epi_deaths WHERE location IS NOT NULL GROUP BY location, date),
+latest AS (
+  SELECT location, SUM(new_cases) AS cases_latest, COUNT(*) FILTER (WHERE n > 1) AS days_redelivered
+  FROM per_day GROUP BY location),
+every AS (SELECT location, SUM(new_cases) AS cases_all_rows FROM epi_deaths WHERE location IS NOT NULL GROUP BY location)
+SELECT e.location, e.cases_all_rows, l.cases_latest, e.cases_all_rows - l.cases_latest AS overcount, l.days_redelivered
+FROM every e JOIN latest l ON e.location = l.location
+"""

@@ -35,6 +35,8 @@ CASES = [
         lambda d, v: E.continent_daily_vaccinations(v),
         E.CONTINENT_DAILY_VACCINATIONS_SQL,
     ),
+    ("reporting_gaps", lambda d, v: E.reporting_gaps(d), E.REPORTING_GAPS_SQL),
+    ("revision_impact", lambda d, v: E.revision_impact(d), E.REVISION_IMPACT_SQL),
 ]
 
 
