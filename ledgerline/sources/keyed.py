@@ -100,6 +100,15 @@ class KeyedStore:
         """The table: every bucket's newest committed version."""
         return self._read(sorted(self._bucket_paths(self._entries()).values()))
 
+    def _touched(self, batch: DataFrame) -> list[str]:
+        # One small row per distinct bucket label the batch touches.
+        return sorted(r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect())
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the buckets ``batch`` touches: every stored row that can share a key with it."""
+        paths = self._bucket_paths(self._entries())
+        return self._read([paths[b] for b in self._touched(batch) if b in paths])
+
     def apply(self, batch_id: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
         """Merge ``batch`` into the buckets it touches and commit them under ``batch_id``.
 
@@ -110,8 +119,7 @@ class KeyedStore:
         entries = self._entries()
         if batch_id in {e[0] for e in entries}:
             return False
-        # One small row per distinct bucket label the batch touches.
-        touched = sorted(r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect())
+        touched = self._touched(batch)
         if not touched:
             return False
         paths = self._bucket_paths(entries)
