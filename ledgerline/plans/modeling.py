@@ -1,7 +1,7 @@
 """Learning from the tables: a sale-price model and a short-term case forecast.
 
-Both run as Spark jobs of grouped aggregates and joins; nothing is collected
-to the driver.
+Both run as Spark jobs of grouped aggregates and joins; the only value that
+reaches Spark's driver is the model's overall median, one number.
 """
 
 from __future__ import annotations
