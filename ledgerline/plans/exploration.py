@@ -88,3 +88,20 @@ def run_distinct_parcels(spark: SparkSession, root: str) -> DataFrame:
 
 def run_owner_clusters(spark: SparkSession, root: str) -> DataFrame:
     return owner_clusters(scan(spark, root, "parcel_sales"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Reachability over rows sharing a link value; quadratic in a cluster's size, which suits small tables.
+OWNER_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT UniqueID AS id, 'OwnerName:' || OwnerName AS link FROM parcel_sales WHERE OwnerName IS NOT NULL
+  UNION ALL
+  SELECT UniqueID, 'OwnerAddress:' || OwnerAddress FROM parcel_sales WHERE OwnerAddress IS NOT NULL),
+edges AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM links a JOIN links b ON a.link = b.link AND a.id <> b.id),
+reach(src, dst) AS (
+  SELECT UniqueID, UniqueID FROM parcel_sales
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT src AS UniqueID, MIN(dst) AS cluster_id, COUNT(*) AS cluster_size FROM reach GROUP BY src
+"""

@@ -6,7 +6,7 @@ import math
 
 from ledgerline.plans import exploration as X
 from ledgerline.sources.tables import scan
-from oracle import duckdb_rows
+from oracle import assert_same_rows, duckdb_rows
 
 
 def test_price_quantiles_within_rank_error(spark, data_root):
@@ -91,3 +91,8 @@ def test_owner_clusters_follow_chains(spark):
     df = spark.createDataFrame(rows, "UniqueID long, OwnerName string, OwnerAddress string")
     got = sorted(tuple(r) for r in X.owner_clusters(df).collect())
     assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1)]
+
+
+def test_owner_clusters_match_reference_sql(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    assert_same_rows(X.run_owner_clusters(spark, root), root, X.OWNER_CLUSTERS_SQL)
