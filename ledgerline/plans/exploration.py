@@ -41,17 +41,19 @@ def distinct_parcels_per_year(sales: DataFrame) -> DataFrame:
 def owner_clusters(sales: DataFrame, id_col: str = "UniqueID", link_cols: tuple[str, ...] = ("OwnerName", "OwnerAddress")) -> DataFrame:
     """Connected components of sales linked by an equal owner name or owner address.
 
-    Each row starts labelled with its own id. Every round, each link value
-    takes the smallest label among its rows, and each row the smallest label
-    among its link values; both are grouped minimums, which aggregate
-    partially, so a name shared by a large share of the rows costs one row per
-    task. Rounds repeat until no label drops, about half the longest chain of
-    links. Labels are checkpointed each round to keep the plan short and to
-    survive executor loss.
+    Each row starts labelled with its own id. A round spreads labels from the
+    rows whose label just dropped (every row in the first round): each link
+    value of those rows takes their smallest label, and every row holding that
+    link value takes it if smaller. Because labels only ever drop, spreading
+    from changed rows alone reaches the same result as spreading from all, and
+    later rounds touch only the few links near a change. Both steps are
+    grouped minimums, which aggregate partially, so a name shared by a large
+    share of the rows costs one row per task. Rounds repeat until no label
+    drops, about half the longest chain of links. Labels are checkpointed
+    each round to keep the plan short and to survive executor loss.
     """
     spark = sales.sparkSession
     shared_folder(spark)
-    ids = sales.select(F.col(id_col).alias("id"))
     links = None
     for c in link_cols:
         part = sales.filter(F.col(c).isNotNull()).select(
@@ -59,19 +61,25 @@ def owner_clusters(sales: DataFrame, id_col: str = "UniqueID", link_cols: tuple[
         )
         links = part if links is None else links.unionByName(part)
     links = links.checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    labels = sales.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")).checkpoint()
+    changed = labels
     while True:
-        link_label = links.join(labels, "id").groupBy("link").agg(F.min("label").alias("link_label"))
-        reached = links.join(link_label, "link").groupBy("id").agg(F.min("link_label").alias("reached"))
-        step = labels.join(reached, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("reached", "label")).alias("label"),
-            (F.coalesce("reached", "label") < F.col("label")).alias("dropped"),
-        ).checkpoint()
-        changed = step.filter("dropped").count()
-        labels = step.select("id", "label")
-        if changed == 0:
+        offered = links.join(changed, "id").groupBy("link").agg(F.min("label").alias("offer"))
+        reached = links.join(offered, "link").groupBy("id").agg(F.min("offer").alias("offer"))
+        dropped = (
+            reached.join(labels, "id")
+            .filter(F.col("offer") < F.col("label"))
+            .select("id", F.col("offer").alias("label"))
+            .checkpoint()
+        )
+        if dropped.isEmpty():
             break
+        labels = (
+            labels.join(dropped.withColumnRenamed("label", "new"), "id", "left")
+            .select("id", F.coalesce("new", "label").alias("label"))
+            .checkpoint()
+        )
+        changed = dropped
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size"
