@@ -24,8 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
         folder = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if sc.getCheckpointDir() is None:
+        # The setting itself cannot change in a running session; the context's
+        # checkpoint folder can, and later calls read it back from there.
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
