@@ -23,7 +23,7 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.pieces import PieceMemo
+from ledgerline.llm.pieces import Memo, PieceMemo
 from ledgerline.llm.words import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,7 +79,7 @@ class BytePairCodec:
         self.keys = list(self.ranks)
         self.whole = PerfectHash(self.keys)
         self.split = regex.compile(pattern).findall
-        self.memo = PieceMemo(self.encode_piece)
+        self.words, self.memo = Memo(self.encode_word), PieceMemo(self.encode_piece)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
@@ -89,34 +89,40 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for match in self.split(piece):
-            word = match.encode()
-            i = self.whole[word]
-            if i is not None and self.keys[i] == word:
-                ids.append(self.ranks[word])
-            else:
-                ids += self.merge(word)
+        return b"".join(map(self.words.__getitem__, self.split(piece)))
+
+    def encode_word(self, match: str) -> bytes:
+        word = match.encode()
+        i = self.whole[word]
+        ids = [self.ranks[word]] if i is not None and self.keys[i] == word else self.merge(word)
         return pack(f"<{len(ids)}I", *ids)
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of a word that is no token: ``after[i]`` is where the part that starts at byte i ends."""
+        """The ids of a word that is no token: ``after[i]`` is where the part that starts at byte i ends.
+
+        The heap holds a number for each pair of neighbours that forms a token: its
+        rank, then its start and end, in ``bits`` bits each.
+        """
         size, rank = len(word), self.ranks.get
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank(word[i : i + 2])) is not None]
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        bits = size.bit_length()
+        double, low = 2 * bits, (1 << bits) - 1
+        heap = [(r << double) + (i << bits) + i + 2 for i in range(size - 1) if (r := rank(word[i : i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, i, end = heappop(heap)
+            top = heappop(heap)
+            i, end = top >> bits & low, top & low
             middle = after[i]
-            if not 0 < middle < size or after[middle] != end:
+            if middle >= end or after[middle] != end:
                 continue  # one of the two parts has grown or gone since
-            after[i], after[middle] = end, -1
+            after[i], after[middle], before[end] = end, size + 1, i
             if end < size:
-                before[end] = i
-                if (r := rank(word[i : after[end]])) is not None:
-                    heappush(heap, (r, i, after[end]))
-            if (p := before[i]) >= 0 and (r := rank(word[p:end])) is not None:
-                heappush(heap, (r, p, end))
+                stop = after[end]
+                if (r := rank(word[i:stop])) is not None:
+                    heappush(heap, (r << double) + (i << bits) + stop)
+            p = before[i]
+            if p >= 0 and (r := rank(word[p:end])) is not None:
+                heappush(heap, (r << double) + (p << bits) + end)
         out, i = [], 0
         while i < size:
             out.append(self.ranks[word[i : after[i]]])

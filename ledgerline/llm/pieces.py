@@ -19,13 +19,23 @@ class Unstable(Exception):
     """A text has a blank at which it can't be cut."""
 
 
-class PieceMemo(dict):
-    """What ``apply`` returns for a piece with the blank before it; holds ``limit`` pieces at most."""
+class Memo(dict):
+    """What ``apply`` returns for each key; it is emptied when it holds ``limit`` of them."""
 
-    def __init__(self, apply: Callable, limit: int = 1_000_000):
+    def __init__(self, apply: Callable, limit: int = 500_000):
         super().__init__()
         self.apply, self.limit = apply, limit
 
+    def __missing__(self, key: str):
+        if len(self) >= self.limit:
+            self.clear()
+        out = self[key] = self.apply(key)
+        return out
+
+
+class PieceMemo(Memo):
+    """What ``apply`` returns for a piece with the blank before it."""
+
     def __missing__(self, piece: str):
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise Unstable
