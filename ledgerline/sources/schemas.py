@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables.
+"""Declared schemas of the raw tables.
 
 Jobs read with these schemas instead of inferring them, so a file whose column
 types drift fails at read time rather than silently changing results.
@@ -59,7 +59,39 @@ PARCEL_SALES = T.StructType(
     ]
 )
 
+
+def _fields(kinds: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
+_TEXT, _NUMBER = T.StringType(), T.DoubleType()
+
+EPI_SOURCE = _fields(
+    {
+        **dict.fromkeys(("iso_code", "continent", "location"), _TEXT),
+        "date": T.TimestampNTZType(),
+        **dict.fromkeys(("population", "median_age", "total_cases", "new_cases"), _NUMBER),
+        **dict.fromkeys(("total_deaths", "new_deaths"), _TEXT),
+        **dict.fromkeys(("new_tests", "hosp_patients"), _NUMBER),
+        **dict.fromkeys(("total_vaccinations", "new_vaccinations"), _TEXT),
+        "last_updated": T.TimestampType(),
+    }
+)
+
+ASSESSED_SALES = _fields(
+    {
+        "UniqueID": T.LongType(),
+        **dict.fromkeys(("LandUse", "TaxDistrict", "PropertyCity"), _TEXT),
+        "SaleDate": T.TimestampNTZType(),
+        **dict.fromkeys(
+            ("SalePrice", "Acreage", "LandValue", "BuildingValue", "YearBuilt", "Bedrooms", "FullBath", "HalfBath"), _NUMBER
+        ),
+    }
+)
+
 SCHEMAS = {
+    "epi_source": EPI_SOURCE,
+    "assessed_sales": ASSESSED_SALES,
     "epi_deaths": EPI_DEATHS,
     "epi_vaccinations": EPI_VACCINATIONS,
     "parcel_sales": PARCEL_SALES,

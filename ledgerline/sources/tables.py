@@ -1,14 +1,16 @@
 """Reading, storing, snapshotting, publishing and exporting tables.
 
-Stored outputs always go to a folder no earlier run used; a name is then bound
-to the newest copy. A rerun therefore replaces what a name shows without
-deleting or appending to anything an earlier run wrote.
+Each write of a stored table or extract adds a version, and readers take the newest
+complete one. A rerun therefore replaces what a name shows without touching a file
+of an earlier run.
 """
 
 from __future__ import annotations
 
-import uuid
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,60 +47,61 @@ def insert_typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a new sub-folder of ``folder`` and return the stored copy.
+    """Store ``df`` as the newest version of table ``name`` under ``folder`` and return the stored copy.
 
-    Each call writes to a folder of its own, so a rerun never appends to, or
-    deletes, what an earlier run wrote; callers bind names to the newest copy.
+    Any session reads it back with :func:`stored_table`. A rerun so replaces the
+    table without deleting a file, and one that is cut off leaves the table as it was.
     """
-    path = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(f"{folder.rstrip('/')}/{name}/version={time.time_ns():020d}")
+    return stored_table(df.sparkSession, folder, name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query (``CREATE OR REPLACE VIEW``); reads re-evaluate it lazily."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest complete version of table ``name`` under ``folder``."""
+    return spark.read.parquet(newest_version(spark, folder, name))
 
 
-def snapshot(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` once, in the shared checkpoint folder, and name the copy.
+def newest_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of the version written last; Spark marks a complete one with an empty file."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    if not found:
+        raise FileNotFoundError(f"no stored version of {name} under {folder}")
+    return max(mark.getPath().getParent().toString() for mark in found)
 
-    Later reads of ``name`` see the snapshot, not a re-run of the query, and
-    the copy survives the loss of the executors that computed it.
-    """
-    from ledgerline.session import shared_folder
 
-    shared_folder(df.sparkSession)
-    copy = df.checkpoint(eager=True)
-    copy.createOrReplaceTempView(name)
-    return copy
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query (``CREATE OR REPLACE VIEW``); reads re-evaluate it lazily."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
 
 
-# CSV options for extracts: keep blanks as they are and write NULL as the
-# conventional \N marker; an empty string is written as "" and read back as
-# empty, so it stays distinguishable from NULL.
+# CSV options for extracts: NULL is written as nothing and empty text as "", quotes are doubled, and blanks stay.
 EXTRACT_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
+    "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
+# For reading, no text stands for NULL, as an empty field already does.
+READ_OPTIONS = {**EXTRACT_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
-def export_extract(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` in its current order as one CSV file with a header line.
+def export_extract(df: DataFrame, folder: str, name: str, order: Sequence[Column] = ()) -> str:
+    """Write ``df`` in ``order`` as one CSV file with a header line, the newest version of the extract.
 
-    The order is computed by a distributed sort upstream; only the final file
-    write is a single task, because a dashboard extract is one file. Returns
-    the folder holding the file.
+    A dashboard extract is one file, so one task sorts and writes it. Returns the
+    folder holding the file.
     """
-    path = f"{folder.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    df.coalesce(1).write.options(**EXTRACT_OPTIONS).csv(path)
+    one = df.repartition(1)
+    path = f"{folder.rstrip('/')}/{name}/version={time.time_ns():020d}"
+    (one.sortWithinPartitions(*order) if order else one).write.options(**EXTRACT_OPTIONS).csv(path)
     return path
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an extract written by :func:`export_extract` back with its schema."""
-    return spark.read.options(**EXTRACT_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
