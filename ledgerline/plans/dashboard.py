@@ -63,12 +63,19 @@ EXTRACTS = {
     "infection_by_day": infection_by_day,
 }
 
+ORDERED_BY = {
+    "continent_deaths": "TotalDeathCount",
+    "infection_by_location": "PercentPopulationInfected",
+    "infection_by_day": "PercentPopulationInfected",
+}
+
 
 def export_job(spark: SparkSession, root: str, name: str, out_folder: str | None = None) -> DataFrame:
     """Compute extract ``name`` over the deaths table, write it as one CSV file and return the file's rows."""
     folder = out_folder or run_folder(spark, "dashboard")
     rows = EXTRACTS[name](scan(spark, root, "epi_deaths"))
-    path = export_extract(rows, folder, name)
+    order = [F.col(c).desc_nulls_last() for c in rows.columns if c == ORDERED_BY.get(name)]
+    path = export_extract(rows, folder, name, order)
     return read_extract(spark, path, rows.schema)
 
 

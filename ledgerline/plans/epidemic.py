@@ -19,7 +19,7 @@ from ledgerline.operators.relational import matching, present, ranked, top
 from ledgerline.plans.sqltext import count_sql, percent_sql
 from ledgerline.session import run_folder
 from ledgerline.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS
-from ledgerline.sources.tables import publish_view, read_extract, scan, store_table
+from ledgerline.sources.tables import publish_view, scan, store_table
 
 DEFAULT_PATTERN = "united kingdom"
 
@@ -207,15 +207,16 @@ VACCINATION_VIEW = "PercentPopulationVaccinated"
 def vaccination_progress_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
     """End-to-end vaccination progress.
 
-    Reads both daily tables with declared types, stores the typed snapshot
-    table ``PercentPopulationVaccinated`` (a new copy per run), publishes the
-    view of the same name without the percent column, and returns the rows
-    with the percent. A rerun rebinds snapshot and view to its own output.
+    Reads both daily tables with declared types, stores the rows and their typed
+    snapshot ``PercentPopulationVaccinated``, publishes the view of the same name
+    without the percent column, and returns the rows with the percent. A rerun
+    replaces all three.
     """
     folder = out_folder or run_folder(spark, "vaccination_progress")
     rows = vaccination_rows(_deaths(spark, root), _vaccinations(spark, root))
-    store_table(vaccination_snapshot_rows(rows), folder, VACCINATION_VIEW)
-    view = publish_view(rows, VACCINATION_VIEW)
+    stored = store_table(rows, folder, "vaccination_progress")
+    store_table(vaccination_snapshot_rows(stored), folder, VACCINATION_VIEW)
+    view = publish_view(stored, VACCINATION_VIEW)
     return vaccination_percent(view)
 
 
@@ -598,39 +599,20 @@ FROM daily
 
 # ---------------------------------------------------------------- one wide source split in two
 
-# Shared keys of the two daily tables and the columns each keeps from a wide daily source.
-WIDE_KEYS = ["iso_code", "continent", "location", "date"]
-WIDE_GROUPS = {
-    "epi_deaths": WIDE_KEYS + [
-        "population", "total_cases", "new_cases", "total_deaths", "new_deaths", "last_updated",
-    ],
-    "epi_vaccinations": WIDE_KEYS + ["new_vaccinations", "total_vaccinations", "last_updated"],
-}
-
-WIDE_SCHEMA = T.StructType(
-    [f for f in EPI_DEATHS.fields]
-    + [f for f in EPI_VACCINATIONS.fields if f.name in ("new_vaccinations", "total_vaccinations")]
-)
+# The columns that each daily table takes from the wide source.
+SPLIT_COLUMNS = {"deaths": EPI_DEATHS.fieldNames(), "vaccinations": EPI_VACCINATIONS.fieldNames()}
 
 
-def split_wide_source(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Read a wide daily CSV source with a declared schema and split it into the two daily tables.
+def split_source_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
+    """Split the wide daily source by columns and store both tables, replacing earlier ones.
 
-    A row goes to a table unless all of that table's measures are NULL on it,
-    so a day reported only for vaccinations does not become an empty deaths
-    row. Keys and publication time are shared by both tables.
+    Every row goes to both, whether or not it holds a figure. What comes back shows the stored
+    tables one under the other, told apart by ``table_name``.
     """
-    wide = read_extract(spark, path, WIDE_SCHEMA)
-    measures = {
-        name: [c for c in cols if c not in WIDE_KEYS and c != "last_updated"] for name, cols in WIDE_GROUPS.items()
-    }
-    out = {}
-    for name, cols in WIDE_GROUPS.items():
-        present_any = F.lit(False)
-        for c in measures[name]:
-            present_any = present_any | F.col(c).isNotNull()
-        out[name] = wide.filter(present_any).select(*cols)
-    return out
+    folder, source = out_folder or run_folder(spark, "epi_source"), scan(spark, root, "epi_source")
+    parts = [store_table(source.select(columns), folder, name).withColumn("table_name", F.lit(name)) for name, columns in SPLIT_COLUMNS.items()]
+    shown = ["table_name", *dict.fromkeys(c for columns in SPLIT_COLUMNS.values() for c in columns if c != "last_updated"), "last_updated"]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(shown)
 
 
 # ---------------------------------------------------------------- reporting audits

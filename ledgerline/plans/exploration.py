@@ -7,10 +7,12 @@ the shuffle, so a large group never has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_folder
+from ledgerline.operators.components import connected_components
 from ledgerline.sources.tables import scan
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
@@ -39,51 +41,25 @@ def distinct_parcels_per_year(sales: DataFrame) -> DataFrame:
 
 
 def owner_clusters(sales: DataFrame, id_col: str = "UniqueID", link_cols: tuple[str, ...] = ("OwnerName", "OwnerAddress")) -> DataFrame:
-    """Connected components of sales linked by an equal owner name or owner address.
-
-    Each row starts labelled with its own id. A round spreads labels from the
-    rows whose label just dropped (every row in the first round): each link
-    value of those rows takes their smallest label, and every row holding that
-    link value takes it if smaller. Because labels only ever drop, spreading
-    from changed rows alone reaches the same result as spreading from all, and
-    later rounds touch only the few links near a change. Both steps are
-    grouped minimums, which aggregate partially, so a name shared by a large
-    share of the rows costs one row per task. Rounds repeat until no label
-    drops, about half the longest chain of links. Labels are checkpointed
-    each round to keep the plan short and to survive executor loss.
+    """Clusters of sales linked, directly or through others, by an equal owner name or owner address.
+
+    Sales with the same name and address count once, under their lowest id, and each
+    is linked to the lowest id that has its name or its address. A sale without
+    either is a cluster of its own.
     """
-    spark = sales.sparkSession
-    shared_folder(spark)
+    linked = F.coalesce(*link_cols).isNotNull()
+    owners = sales.filter(linked).groupBy(*link_cols).agg(F.min(id_col).alias("owner"))
     links = None
     for c in link_cols:
-        part = sales.filter(F.col(c).isNotNull()).select(
-            F.col(id_col).alias("id"), F.concat(F.lit(c + ":"), F.col(c)).alias("link")
-        )
+        known = owners.filter(F.col(c).isNotNull())
+        part = known.join(known.groupBy(c).agg(F.min("owner").alias("first")), c).select("owner", "first")
         links = part if links is None else links.unionByName(part)
-    links = links.checkpoint()
-    labels = sales.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")).checkpoint()
-    changed = labels
-    while True:
-        offered = links.join(changed, "id").groupBy("link").agg(F.min("label").alias("offer"))
-        reached = links.join(offered, "link").groupBy("id").agg(F.min("offer").alias("offer"))
-        dropped = (
-            reached.join(labels, "id")
-            .filter(F.col("offer") < F.col("label"))
-            .select("id", F.col("offer").alias("label"))
-            .checkpoint()
-        )
-        if dropped.isEmpty():
-            break
-        labels = (
-            labels.join(dropped.withColumnRenamed("label", "new"), "id", "left")
-            .select("id", F.coalesce("new", "label").alias("label"))
-            .checkpoint()
-        )
-        changed = dropped
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    components = connected_components(links).withColumnRenamed("id", "owner")
+    named = owners.join(components, "owner", "left").select(*(F.col(c).alias(f"__{c}") for c in link_cols), F.coalesce("component", "owner").alias("cluster"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in link_cols))
+    labels = sales.select(id_col, *link_cols).join(named, same, "left").select(id_col, F.coalesce("cluster", id_col).alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select(id_col, "cluster_id", "cluster_size")
 
 
 def run_price_quantiles(spark: SparkSession, root: str) -> DataFrame:

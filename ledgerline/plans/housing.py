@@ -278,7 +278,7 @@ def cleaning_job(spark: SparkSession, root: str, out_folder: str | None = None)
     and so yields the same table.
     """
     folder = out_folder or run_folder(spark, "housing_cleaning")
-    stored = store_table(cleaned_rows(cleaned_working(_sales(spark, root))), folder, "NashvilleHousingCleaned")
+    stored = store_table(cleaned_rows(cleaned_working(_sales(spark, root))), folder, "cleaned_sales")
     return stored
 
 
@@ -290,40 +290,32 @@ def staging_job(spark: SparkSession, root: str, out_folder: str | None = None) -
     """
     folder = out_folder or run_folder(spark, "housing_staging")
     working = cleaned_working(_sales(spark, root))
-    loaded = store_table(staging_rows(numbered(working, "Row_Num")), folder, "NashvilleHousingStaging")
-    return store_table(loaded.filter(F.col("Row_Num") <= 1), folder, "NashvilleHousingStaging")
+    loaded = store_table(staging_rows(numbered(working, "Row_Num")), folder, "staged_sales")
+    return store_table(loaded.filter(F.col("Row_Num") <= 1), folder, "staged_sales")
 
 
 def staged_slim_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
     """The staging table with its unused columns dropped, stored again."""
     folder = out_folder or run_folder(spark, "housing_staged_slim")
     staged = staging_job(spark, root, folder)
-    return store_table(staged.drop(*SLIM_DROPPED), folder, "NashvilleHousingStagingSlim")
+    return store_table(staged.drop(*SLIM_DROPPED), folder, "staged_sales_slim")
 
 
-CLEANED_VIEW = "NashvilleHousingCleanedView"
-
-
-def cleaned_view(working: DataFrame) -> DataFrame:
-    """The cleaned columns with SaleDate named SalesDate and each row's position among identical sales."""
-    rows = numbered(working, "Row_Num")
-    return rows.select(*_cleaned_columns("SalesDate"), F.col("Row_Num").cast("bigint").alias("Row_Num"))
+CLEANED_VIEW = "cleaned_sales_view"
 
 
 def cleaned_view_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
     """Publish the cleaned view over a stored working table and delete repeats through it.
 
     The working table is a copy of the cleaned rows, never the raw input. Rows
-    the view numbers above 1 are removed from that copy (a new version is
-    stored) and the view is published again over it, so afterwards every
-    Row_Num is 1.
+    numbered above 1 among identical sales are removed from that copy, so every
+    Row_Num in the view is 1.
     """
     folder = out_folder or run_folder(spark, "housing_cleaned_view")
-    working = store_table(cleaned_working(_sales(spark, root)), folder, "NashvilleHousingWorking")
-    view = publish_view(cleaned_view(working), CLEANED_VIEW)
-    repeats = view.filter(F.col("Row_Num") > 1).select(F.col("UniqueID").cast("bigint").alias("UniqueID"))
-    kept = store_table(delete_matching(working, repeats, "UniqueID"), folder, "NashvilleHousingWorking")
-    return publish_view(cleaned_view(kept), CLEANED_VIEW)
+    working = store_table(cleaned_working(_sales(spark, root)), folder, "working_sales")
+    repeats = numbered(working, "Row_Num").filter(F.col("Row_Num") > 1).select("UniqueID")
+    kept = store_table(delete_matching(working, repeats, "UniqueID"), folder, "working_sales")
+    return publish_view(kept.select(*_cleaned_columns("SalesDate"), F.lit(1).cast("bigint").alias("Row_Num")), CLEANED_VIEW)
 
 
 # ---------------------------------------------------------------- runners over a root folder

@@ -1,12 +1,13 @@
-"""Learning from the tables: a sale-price model and a short-term case forecast.
-
-Both run as Spark jobs of grouped aggregates and joins; the only value that
-reaches Spark's driver is the model's overall median, one number.
-"""
+"""Learning from the tables: a sale-price model and a short-term case forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.revisions import REPORT_KEY, latest_per_key
@@ -18,8 +19,9 @@ from ledgerline.sources.tables import scan
 MIN_MARKET_PRICE = 1000.0
 # Every tenth record id is held out for testing; the rest train the model.
 HOLDOUT_EVERY = 10
-# A sale entered twice is the same address on the same day; its twin's price is its price.
-TWIN_KEY = ["PropertyAddress", "SaleDate"]
+CATEGORIES = ["LandUse", "TaxDistrict", "PropertyCity"]
+AMOUNTS = ["Acreage", "LandValue", "BuildingValue"]
+COUNTS = ["YearBuilt", "Bedrooms", "FullBath", "HalfBath", "SaleDay"]
 
 
 def split_labelled(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,65 +31,59 @@ def split_labelled(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled.filter(~test), labelled.filter(test)
 
 
-def _median(c: str) -> F.Column:
-    # A mergeable quantile sketch: a large group never gathers in one task.
-    return F.percentile_approx(c, 0.5, 10_000).cast("double")
-
+def price_features(sales: DataFrame) -> DataFrame:
+    """Numbers to learn from: amounts as logarithms, and for each number whether it is missing."""
+    day = sales.withColumn("SaleDay", F.datediff("SaleDate", F.lit("2013-01-01").cast("date")).cast("double"))
+    numbers = {c: F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in AMOUNTS} | {c: F.col(c) for c in COUNTS}
+    missing = {f"no_{c}": F.col(c).isNull().cast("double") for c in numbers}
+    texts = {c: F.coalesce(c, F.lit("none")) for c in CATEGORIES}
+    return day.select("UniqueID", "SalePrice", *(x.alias(c) for c, x in (missing | numbers | texts).items()))
 
-def fit_price_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Learn (twin prices, land-use medians, overall median) from training sales.
 
-    On these sales the attributes barely move the price: medians by land use,
-    values, year built or rooms hardly differ. What does carry it is a twin, a
-    sale recorded twice at the same address and date, so the model answers
-    with the twin's price where it knows one and with the land-use median
-    otherwise. The median minimises absolute error, the measure that matters
-    for a relative-error target.
-    """
-    twins = train.filter(F.col("PropertyAddress").isNotNull() & F.col("SaleDate").isNotNull()).groupBy(
-        *TWIN_KEY
-    ).agg(_median("SalePrice").alias("twin_price"))
-    by_use = train.groupBy("LandUse").agg(_median("SalePrice").alias("use_price"))
-    overall = train.agg(_median("SalePrice").alias("all_price"))
-    return twins, by_use, overall
-
-
-def predict_prices(model: tuple[DataFrame, DataFrame, DataFrame], rows: DataFrame) -> DataFrame:
-    """A price for every row: the twin's, else the land-use median, else the overall median."""
-    twins, by_use, overall = model
-    scored = rows.join(twins, TWIN_KEY, "left").join(
-        by_use, rows["LandUse"].eqNullSafe(by_use["LandUse"]), "left"
-    )
-    # The overall median is one number, the fallback for a land use never seen in training.
-    fallback = overall.first()["all_price"]
-    price = F.coalesce("twin_price", "use_price", F.lit(fallback), F.lit(MIN_MARKET_PRICE))
-    return scored.select(rows["UniqueID"], price.alias("predicted_price"))
+def fit_price_model(train: DataFrame) -> PipelineModel:
+    """Fit the price's logarithm with a loss that far-off prices, such as bulk sales, hardly move."""
+    numbers = [*AMOUNTS, *COUNTS]
+    codes = [f"{c}_code" for c in CATEGORIES]
+    steps = [
+        Imputer(inputCols=numbers, outputCols=[f"{c}_known" for c in numbers], strategy="median"),
+        StringIndexer(inputCols=CATEGORIES, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=[f"{c}_flags" for c in CATEGORIES]),
+        VectorAssembler(
+            inputCols=[*(f"{c}_known" for c in numbers), *(f"no_{c}" for c in numbers), *(f"{c}_flags" for c in CATEGORIES)], outputCol="features"
+        ),
+        LinearRegression(labelCol="log_price", loss="huber", regParam=1e-4, maxIter=200, predictionCol="log_guess"),
+    ]
+    return Pipeline(stages=steps).fit(price_features(train).withColumn("log_price", F.log("SalePrice")))
 
 
 def sale_price_model(sales: DataFrame) -> DataFrame:
     """Train on the training sales and predict a price for every test sale (never NULL)."""
     train, test = split_labelled(sales)
-    return predict_prices(fit_price_model(train), test.drop("SalePrice"))
+    guesses = fit_price_model(train).transform(price_features(test))
+    return guesses.select("UniqueID", F.exp("log_guess").alias("predicted_price"))
 
 
 def run_sale_price_model(spark: SparkSession, root: str) -> DataFrame:
-    return sale_price_model(scan(spark, root, "parcel_sales"))
+    return sale_price_model(scan(spark, root, "assessed_sales"))
 
 
 # ---------------------------------------------------------------- case forecast
 
 HORIZON_DAYS = 14
+# Days after which a report's weight halves: for the level now, the level before and the pattern of the week.
+SHORT, LONG, WEEKLY = 5, 10, 21
+# What remains of the growth from one day to the next.
+DAMPING = 0.9
 
 
 def case_forecast(deaths: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str | None = None) -> DataFrame:
     """Forecast daily new cases for the ``horizon`` days after each country's last report.
 
-    Uses the latest revision of each day. The level is the mean of the last
-    seven reported days, which absorbs weekly reporting; the trend is the
-    ratio of the last week's sum to the week before, held between one half and
-    two and damped to a weekly step. Forecasts never go below zero. With
-    ``cutoff`` (a date), only reports dated on or before it are used, which
-    lets the forecast be checked against the days that followed.
+    Uses the latest revision of each day of the whole history, with weights that
+    fall with age. Weekdays have levels of their own, so locations that report once a
+    week are forecast that way. Growth is the change from a longer to a shorter memory,
+    and fades with the horizon. With ``cutoff`` (a date), only reports dated on or
+    before it are used, which lets the forecast be checked against the days that followed.
     """
     countries = deaths.filter(F.col("continent").isNotNull())
     if cutoff is not None:
@@ -97,24 +93,30 @@ def case_forecast(deaths: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str |
     )
     last = daily.groupBy("location").agg(F.max("day").alias("last_day"))
     age = F.datediff(F.col("last_day"), F.col("day"))
-    recent = daily.join(last, "location").filter(age < 14)
-    stats = recent.groupBy("location", "last_day").agg(
-        F.avg(F.when(age < 7, F.coalesce("new_cases", F.lit(0.0)))).alias("level"),
-        F.sum(F.when(age < 7, F.col("new_cases"))).alias("week1"),
-        F.sum(F.when(age >= 7, F.col("new_cases"))).alias("week0"),
+    def weight(half_life: int) -> Column:
+        return F.when(F.col("new_cases").isNotNull(), F.pow(F.lit(0.5), age / half_life))
+
+    def weighted(half_life: int) -> list[Column]:
+        w = weight(half_life)
+        return [F.sum(w * F.col("new_cases")).alias(f"cases{half_life}"), F.sum(w).alias(f"weight{half_life}")]
+
+    weekdays = (
+        daily.join(last, "location")
+        .groupBy("location", "last_day", F.dayofweek("day").alias("weekday"))
+        .agg(*weighted(SHORT), *weighted(LONG), *weighted(WEEKLY))
+        .withColumn("usual", F.col(f"cases{WEEKLY}") / F.col(f"weight{WEEKLY}"))
     )
-    trend = F.when(
-        (F.col("week0") > 0) & (F.col("week1") >= 0),
-        F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("week1") / F.col("week0"))),
-    ).otherwise(F.lit(1.0))
-    steps = stats.withColumn("trend", trend).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    value = F.col("level") * F.pow(F.col("trend"), F.col("h") / F.lit(7.0))
-    return steps.select(
-        "location",
-        F.date_add("last_day", F.col("h")).alias("forecast_date"),
-        F.col("h").alias("horizon"),
-        F.greatest(F.lit(0.0), F.coalesce(value, F.lit(0.0))).alias("predicted_new_cases"),
+    # How recent days compare with what is usual on their weekdays.
+    levels = weekdays.groupBy("location", "last_day").agg(
+        *(F.try_divide(F.sum(f"cases{h}"), F.sum(F.col(f"weight{h}") * F.col("usual"))).alias(name) for h, name in ((SHORT, "now"), (LONG, "before"))),
+        F.map_from_entries(F.collect_list(F.struct("weekday", "usual"))).alias("usual"),
     )
+    steps = levels.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    steps = steps.withColumn("forecast_date", F.date_add("last_day", F.col("horizon")))
+    growth = F.when((F.col("now") > 0) & (F.col("before") > 0), F.log(F.col("now") / F.col("before")) * math.log(2) / (LONG - SHORT))
+    days = SHORT / math.log(2) + DAMPING * (1 - F.pow(F.lit(DAMPING), F.col("horizon"))) / (1 - DAMPING)
+    value = F.col("now") * F.exp(F.coalesce(growth, F.lit(0.0)) * days) * F.element_at("usual", F.dayofweek("forecast_date"))
+    return steps.select("location", "forecast_date", "horizon", F.greatest(F.lit(0.0), F.coalesce(value, F.lit(0.0))).alias("predicted_new_cases"))
 
 
 def run_case_forecast(spark: SparkSession, root: str) -> DataFrame:

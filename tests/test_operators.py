@@ -57,10 +57,10 @@ def test_delete_where_keeps_unknown_rows(spark):
 
 def test_count_value_reads_text_counts(spark):
     # Made-up count texts covering blanks, signs, spaces and invalid forms.
-    texts = ["10", " 9 ", "", "   ", "-3", "+4", "12.0", "abc", None, "99999999999999999999"]
+    texts = ["5\n", "10", " 9 ", "", "   ", "-3", "+4", "12.0", "abc", None, "99999999999999999999"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(count_value("t")).collect()]
-    assert got == [10, 9, 0, 0, -3, 4, None, None, None, None]
+    assert got == [None, 10, 9, 0, 0, -3, 4, None, None, None, None]
 
 
 def test_extract_round_trip_keeps_blanks_and_nulls(spark, tmp_path):
@@ -146,14 +146,3 @@ def test_typed_insert_update_derive_and_top(spark):
     assert [r.n for r in ranked(typed, "d").collect()] == [3, 1, 7]
     words = spark.createDataFrame([("World",), ("world ",), ("Asia",), (None,)], "w string")
     assert [r.w for r in excluding(words, "w", ["WORLD"]).collect()] == ["Asia"]
-
-
-def test_snapshot_survives_input_change(spark, tmp_path):
-    from ledgerline.sources.tables import snapshot
-
-    path = str(tmp_path / "t")
-    spark.createDataFrame([(1,), (2,)], "x long").write.parquet(path)
-    snap = snapshot(spark.read.parquet(path).filter("x > 0"), "snap_test")
-    spark.createDataFrame([(3,)], "x long").write.mode("append").parquet(path)
-    assert sorted(r.x for r in spark.table("snap_test").collect()) == [1, 2]
-    assert snap.count() == 2
