@@ -1,45 +1,49 @@
-"""The price model beats the land-use median on held-out sales; the forecast beats a naive one."""
+"""Both models beat simple baselines on data they haven't seen."""
 
 from __future__ import annotations
 
+import datetime
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import modeling as M
+from ledgerline.plans.revisions import latest_per_key
 from ledgerline.sources.tables import scan
 
 
-def test_price_model_beats_land_use_median(spark, data_root):
-    sales = scan(spark, f"{data_root}/sf0.01", "parcel_sales")
-    pred = M.sale_price_model(sales)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_model_beats_land_use_median(spark, data_root, folder):
+    sales = scan(spark, f"{data_root}/{folder}", "assessed_sales")
     train, test = M.split_labelled(sales)
-    rows = test.select("UniqueID", "SalePrice", "LandUse").join(pred, "UniqueID", "left").collect()
-    assert len(rows) == test.count() and all(r.predicted_price is not None for r in rows)
+    guesses = {r.UniqueID: r.predicted_price for r in M.sale_price_model(sales).collect()}
+    rows = test.select("UniqueID", "SalePrice", "LandUse").collect()
     medians = {r.LandUse: r.m for r in train.groupBy("LandUse").agg(F.median("SalePrice").alias("m")).collect()}
     overall = train.agg(F.median("SalePrice")).first()[0]
-    model_err = statistics.median(abs(r.predicted_price - r.SalePrice) / r.SalePrice for r in rows)
-    base_err = statistics.median(abs(medians.get(r.LandUse, overall) - r.SalePrice) / r.SalePrice for r in rows)
-    assert model_err < base_err
-
-
-def test_forecast_beats_last_value_on_held_out_weeks(spark, data_root):
-    deaths = scan(spark, f"{data_root}/sf0.01", "epi_deaths")
-    cutoff = "2022-11-16"
-    fc = M.case_forecast(deaths, 14, cutoff)
-    assert fc.filter(F.col("predicted_new_cases").isNull()).count() == 0
-    actual = (
-        deaths.filter(F.col("continent").isNotNull() & (F.col("date") > F.lit(cutoff).cast("timestamp_ntz")))
-        .groupBy("location", F.to_date("date").alias("forecast_date"))
-        .agg(F.max_by("new_cases", "last_updated").alias("actual"))
-    )
-    last = (
-        deaths.filter(F.col("continent").isNotNull() & (F.col("date") <= F.lit(cutoff).cast("timestamp_ntz")))
-        .groupBy("location")
-        .agg(F.max_by("new_cases", F.struct("date", "last_updated")).alias("naive"))
-    )
-    rows = fc.join(actual, ["location", "forecast_date"]).join(last, "location").dropna(subset=["actual"]).collect()
-    assert rows
-    ours = sum(abs(r.predicted_new_cases - r.actual) for r in rows)
-    naive = sum(abs((r.naive or 0.0) - r.actual) for r in rows)
-    assert ours <= naive
+
+    def error(guess):
+        return statistics.median(abs(guess(r) - r.SalePrice) / r.SalePrice for r in rows)
+
+    assert len(guesses) == len(rows)
+    assert error(lambda r: guesses[r.UniqueID]) <= 0.7 * error(lambda r: medians.get(r.LandUse, overall))
+
+
+def test_forecast_beats_last_value_and_last_week(spark, data_root):
+    deaths = scan(spark, f"{data_root}/sf0.1", "epi_deaths")
+    latest = latest_per_key(deaths.filter("continent is not null"), ["location", "date"], "last_updated")
+    seen = {(r.location, r.date.date()): r.new_cases for r in latest.collect() if r.new_cases is not None}
+    for cutoff in ("2021-01-10", "2022-03-01", "2022-11-16"):
+        ours = last = week = 0.0
+        ends = {}
+        for (place, day), cases in seen.items():
+            if str(day) <= cutoff and day >= ends.get(place, (day,))[0]:
+                ends[place] = (day, cases)
+        for r in M.case_forecast(deaths, 14, cutoff).collect():
+            actual = seen.get((r.location, r.forecast_date))
+            if actual is not None and r.location in ends:
+                before = r.forecast_date - datetime.timedelta(7 if r.horizon <= 7 else 14)
+                ours += abs(r.predicted_new_cases - actual)
+                last += abs(ends[r.location][1] - actual)
+                week += abs(seen.get((r.location, before), 0.0) - actual)
+        assert ours < min(last, week), cutoff
