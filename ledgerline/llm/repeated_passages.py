@@ -35,7 +35,7 @@ from ledgerline.llm.words import Words, covered, mix, text_slices
 
 WIDTH, SEED = 20, 8
 #: Text whose edges a task compares before it sends them, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 #: Ids for documents without one; they sort last.
 NO_ID = np.iinfo(np.int64).max
 PATH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("edges", "<i4"), ("source", "<i8"), ("source_start", "<i4")])
