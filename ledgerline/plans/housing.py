@@ -289,7 +289,7 @@ def staging_job(spark: SparkSession, root: str, out_folder: str | None = None) -
     above 1; returns the second stored copy read back.
     """
     folder = out_folder or run_folder(spark, "housing_staging")
-    working = cleaned_working(_sales(spark, root))
+    working = store_table(cleaned_working(_sales(spark, root)), folder, "working_sales")
     loaded = store_table(staging_rows(numbered(working, "Row_Num")), folder, "staged_sales")
     return store_table(loaded.filter(F.col("Row_Num") <= 1), folder, "staged_sales")
 
@@ -370,7 +370,9 @@ def run_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
-    return duplicate_rows(cleaned_working(_sales(spark, root)))
+    """Numbering reads its input twice, so the working table is stored first."""
+    folder = run_folder(spark, "housing_duplicate_rows")
+    return duplicate_rows(store_table(cleaned_working(_sales(spark, root)), folder, "working_sales"))
 
 
 def run_address_conflicts(spark: SparkSession, root: str) -> DataFrame:
