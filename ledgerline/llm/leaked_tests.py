@@ -31,11 +31,15 @@ BLOCK_BYTES = 8 << 20
 #: Bits of a first sieve for seeds.
 SIEVE_BITS = 22
 FOLD = np.arange(256, dtype=np.uint8)
-FOLD[65:91] += 32
 FOLD[list(string.punctuation.encode())] = 32
 UNSTEP = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The texts' words without case, accented letters included, and without ASCII punctuation."""
+    return Words(pa.array([text and text.casefold() for text in texts.to_pylist()], pa.large_string()), FOLD)
+
+
 class RunningHash:
     """Hashes of all runs of a given length, in one pass for each length."""
 
@@ -99,7 +103,7 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], seed: int = SEED):
         self.seed, self.ids = seed, [i for i, _ in items]
-        words = Words(pa.array([text for _, text in items], pa.string()), FOLD)
+        words = plain_words(pa.array([text for _, text in items], pa.string()))
         hashes = words.hashes()
         self.words = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         starts = np.flatnonzero(words.whole(seed))
@@ -111,7 +115,7 @@ class PassageIndex:
 
     def leaks(self, texts: pa.Array, coverage: float) -> Iterator[Leak]:
         """Passages of which the texts hold at least this share."""
-        words = Words(texts, FOLD)
+        words = plain_words(texts)
         hashes = words.hashes()
         seeds = words.windows(hashes, self.seed)
         start = np.flatnonzero(self.sieve[seeds >> np.uint64(64 - SIEVE_BITS)] & words.whole(self.seed))

@@ -63,6 +63,13 @@ def test_reordered_passages_are_found(spark, documents):
     assert leaked_tests.find_leaks(df, benchmark.limit(0)).isEmpty()
 
 
+def test_case_of_accented_letters_does_not_hide_a_passage():
+    # Made-up test item.
+    item = "Où était l'équipage, et warum blieb die Fähre auf der Straße nach Übersee so lange stehen?"
+    for text in (item.upper(), item.title(), f"é {item.lower()}"):
+        assert [x.coverage for x in leaked_tests.PassageIndex([(1, item)]).leaks(pa.array([None, text]), 0.9)] == [1.0]
+
+
 def test_tiles_take_the_longest_first():
     a, b = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64), np.array([6, 7, 8, 9, 1, 2, 3, 4, 5], np.uint64)
     assert leaked_tests.tiles(a, b, 3) == [(0, 4, 5), (5, 0, 3)]
