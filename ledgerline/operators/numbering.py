@@ -1,8 +1,10 @@
-"""Row numbers within groups that stay balanced when one group is huge.
+"""Row numbers within groups, also where one group is huge.
 
-``row_number() OVER (PARTITION BY keys ORDER BY o)`` sends every row of a
-group to one task. Here each group is cut into blocks of consecutive ``o``
-values (``floor(o / block_size)``), so no window partition holds more than
+``row_number() OVER (PARTITION BY keys ORDER BY o)`` takes one shuffle, but sends
+every row of a group to one task. So groups are counted first, which reads the
+key columns alone and aggregates before its shuffle. If one is larger than a
+block, groups are cut into blocks of consecutive ``o`` values
+(``floor(o / block_size)``), so no window partition holds more than
 ``block_size`` rows:
 
 1. number rows within each (group, block);
@@ -36,6 +38,9 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str, block_
     roughly dense (record ids); a group then needs one offset row per block.
     """
     o = F.col(order)
+    if df.groupBy(*keys).count().filter(F.col("count") > block_size).isEmpty():
+        whole = Window.partitionBy(*keys).orderBy(o.asc_nulls_first())
+        return df.withColumn(out, F.row_number().over(whole).cast("bigint"))
     with_block = df.withColumn("__block", F.coalesce(F.floor(o / F.lit(block_size)), F.lit(None).cast("bigint")))
     parts = [*keys, "__block"]
     inner = with_block.withColumn(

@@ -103,3 +103,9 @@ def test_recode_examples(spark):
     got = [r[1] for r in H.vacant_preview(df).orderBy("SoldAsVacant").collect()]
     want = dict(zip(values, ["Yes", "Yes", "Yes", "No", "No", " No", "Yes", "Maybe", None]))
     assert sorted(got, key=str) == sorted([want[v] for v in values], key=str)
+
+
+def test_repeated_sales_are_numbered_without_a_second_copy_of_the_input(spark, sf001, capsys):
+    H.run_duplicate_rows(spark, sf001).explain()
+    # Filling addresses reads the sales three times: known ones, missing ones and donors.
+    assert 1 <= capsys.readouterr().out.count("FileScan parquet") <= 3

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,8 @@ from ledgerline.operators.numbering import number_rows
 from ledgerline.functions.counts import count_value
 
 
-def test_number_rows_matches_row_number_with_many_blocks(spark):
+@pytest.mark.parametrize("block_size", [5, 1000])
+def test_number_rows_matches_row_number_with_many_blocks_and_without(spark, block_size):
     rng = random.Random(7)
     rows = []
     for i in range(400):
@@ -20,7 +22,7 @@ def test_number_rows_matches_row_number_with_many_blocks(spark):
         k = "hot" if rng.random() < 0.6 else rng.choice(["a", "b", None])
         rows.append((k, rng.choice([1.0, None]), i * 3 + rng.randint(0, 2)))
     df = spark.createDataFrame(rows, "k string, p double, id long")
-    got = number_rows(df, ["k", "p"], "id", "rn", block_size=5)
+    got = number_rows(df, ["k", "p"], "id", "rn", block_size=block_size)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k", "p").orderBy("id")))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
