@@ -10,9 +10,10 @@ other, they form a path that is handled as one row:
 2. Neighbouring edges mostly share their smallest seed (a run of ``SEED`` words,
    chosen by hash), so they travel together to the partition of that seed, some six
    to a row. There equal edges meet, and all but the first are linked to its
-   coordinates: document and word.
+   coordinates: document and word. A document is known by its id and a hash of its
+   text, so texts without an id, or with the same one, are not mistaken for each other.
 3. Edges whose own and whose source coordinates both advance by one word
-   compact into a path. A join by document brings the paths to their text, where
+   compact into a path. A join by document brings the paths to their own text, where
    adjoining ones merge and their words are cut.
 
 An edge is known by the 64 bits of its seed and 48 bits of its own, so that even
@@ -38,19 +39,37 @@ WIDTH, SEED = 20, 8
 BLOCK_BYTES = 12 << 20
 #: Ids for documents without one; they sort last.
 NO_ID = np.iinfo(np.int64).max
-PATH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("edges", "<i4"), ("source", "<i8"), ("source_start", "<i4")])
-RUN = np.dtype([("seed", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("edges", "<i4")])
+PATH = np.dtype([("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("edges", "<i4"), ("source", "<i8"), ("source_start", "<i4")])
+RUN = np.dtype([("seed", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("start", "<i4"), ("edges", "<i4")])
 
 
-def compact(doc: np.ndarray, start: np.ndarray, source: np.ndarray, source_start: np.ndarray) -> np.ndarray:
-    """Join edges in a row to paths, as long as both coordinates advance together."""
+def number_documents(ids: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each pair of id and text hash, in their order, and the id and hash of each number."""
+    order = np.lexsort((texts, ids))
+    new = np.ones(len(order), bool)
+    new[1:] = (ids[order[1:]] != ids[order[:-1]]) | (texts[order[1:]] != texts[order[:-1]])
+    number = np.zeros(len(order), np.int32)
+    number[order] = np.cumsum(new) - 1
+    return number, ids[order[new]], texts[order[new]]
+
+
+def compact(ids: np.ndarray, texts: np.ndarray, doc: np.ndarray, start: np.ndarray, source: np.ndarray, source_start: np.ndarray) -> np.ndarray:
+    """Join edges in a row to paths, as long as both coordinates advance together.
+
+    ``doc`` and ``source`` are numbers of :func:`number_documents`. Equal rows have equal paths, of which one stays.
+    """
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (source[1:] != source[:-1]) | (source_start[1:] != source_start[:-1] + 1)
     head = np.flatnonzero(new)
     out = np.zeros(len(head), PATH)
-    out["doc"], out["start"], out["source"], out["source_start"] = doc[head], start[head], source[head], source_start[head]
+    out["doc"], out["text"], out["start"] = ids[doc[head]], texts[doc[head]], start[head]
+    out["source"], out["source_start"] = ids[source[head]], source_start[head]
     out["edges"] = np.diff(np.append(head, len(doc)))
-    return out
+    order = np.lexsort((out["edges"], start[head], doc[head]))
+    out = out[order]
+    new = np.ones(len(out), bool)
+    new[1:] = (np.diff(doc[head][order]) != 0) | (np.diff(out["start"]) != 0) | (np.diff(out["edges"]) != 0)
+    return out[new]
 
 
 def first_of_equal(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -77,47 +96,55 @@ def smallest_seeds(seeds: np.ndarray, span: int) -> np.ndarray:
 
 
 def edge_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Document, start, seed, seed's place and hash of all edges of about ``BLOCK_BYTES`` of text."""
-    held, size = [], 0
+    """Ids and text hashes of documents, then number of the document, start, seed, seed's place and hash of all edges of about ``BLOCK_BYTES`` of text."""
+
+    def block() -> tuple[np.ndarray, ...]:
+        number, ids, texts = number_documents(*map(np.concatenate, zip(*documents)))
+        row, *edges = map(np.concatenate, zip(*held))
+        return ids, texts, number[row], *edges
+
+    documents, held, rows, size = [], [], 0, 0
     for batch in text_slices(batches):
         words = Words(batch["text"])
         hashes = words.hashes()
         own = np.flatnonzero(words.whole(width))
-        docs = batch["doc_id"].fill_null(NO_ID).to_numpy()
+        documents.append((batch["doc_id"].fill_null(NO_ID).to_numpy(), batch["text_hash"].to_numpy()))
         if len(own):
             row = words.row[own]
             seeds = words.windows(hashes, min(SEED, width))
             place = smallest_seeds(seeds, width - min(SEED, width) + 1)[own]
-            held.append((docs[row], (own - words.first[row]).astype(np.int32), seeds[place], place - own, words.windows(hashes, width)[own]))
+            held.append(((rows + row).astype(np.int32), (own - words.first[row]).astype(np.int32), seeds[place], place - own, words.windows(hashes, width)[own]))
+        rows += batch.num_rows
         size += len(words.data)
         if size >= BLOCK_BYTES and held:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, size = [], 0
+            yield block()
+            documents, held, rows, size = [], [], 0, 0
     if held:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield block()
 
 
 def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | None = None) -> DataFrame:
     """Runs of words whose sequence starts earlier, with the place of their source.
 
-    ``doc_id``, ``start`` (the first word), ``edges`` (starts of repeated windows in a row),
-    ``source_id`` and ``source_start``. Earlier is a smaller ``doc_id``, or an earlier
-    start in the same document. Rows that repeat a ``doc_id`` count as one document.
+    ``doc_id``, ``text_hash``, ``start`` (the first word), ``edges`` (starts of repeated windows
+    in a row), ``source_id`` and ``source_start``. Earlier is a smaller ``doc_id``, or an earlier
+    start in the same document. Among texts with the same id, or without one, the hash of the
+    text decides. Rows with the same id and text count as one document.
     """
     parts = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, start, seed, offset, key in edge_blocks(batches, width):
+        for ids, texts, doc, start, seed, offset, key in edge_blocks(batches, width):
             first = first_of_equal(key, doc, start)
             again = np.flatnonzero((doc[first] != doc) | (start[first] != start))
-            known = compact(doc[again], start[again], doc[first[again]], start[first[again]])
+            known = compact(ids, texts, doc[again], start[again], doc[first[again]], start[first[again]])
             stay = np.flatnonzero(first == np.arange(len(first)))
             doc, start, seed, offset, key = doc[stay], start[stay], seed[stay], offset[stay], key[stay]
             new = np.ones(len(stay), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (start[1:] + offset[1:] != start[:-1] + offset[:-1])
             head = np.flatnonzero(new)
             runs = np.zeros(len(head), RUN)
-            runs["seed"], runs["doc"], runs["start"] = seed[head], doc[head], start[head]
+            runs["seed"], runs["doc"], runs["text"], runs["start"] = seed[head], ids[doc[head]], texts[doc[head]], start[head]
             runs["edges"] = np.diff(np.append(head, len(stay)))
             # Edges follow their runs, which are sorted by partition.
             to = (mix(runs["seed"]) % np.uint64(parts)).astype(np.int64)
@@ -150,28 +177,29 @@ def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | N
         key = mix(low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32)))
         edges = runs["edges"]
         key ^= np.repeat(runs["seed"], edges)
-        doc = np.repeat(runs["doc"], edges)
+        number, ids, texts = number_documents(runs["doc"], runs["text"])
+        doc = np.repeat(number, edges)
         start = np.repeat(runs["start"], edges) + (np.arange(len(key)) - np.repeat(np.cumsum(edges) - edges, edges)).astype(np.int32)
         first = first_of_equal(key, doc, start)
         again = np.flatnonzero((doc[first] != doc) | (start[first] != start))
-        yield path_rows(compact(doc[again], start[again], doc[first[again]], start[first[again]]))
+        yield path_rows(compact(ids, texts, doc[again], start[again], doc[first[again]], start[first[again]]))
 
     sent = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("runs", "low", "high", "paths"))])
-    edges = documents.select("doc_id", "text").mapInArrow(send, "part int, runs binary, low binary, high binary, paths binary")
-    return edges.repartitionById(parts, F.col("part")).mapInArrow(link, "doc_id long, start int, edges int, source_id long, source_start int")
+    edges = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(send, "part int, runs binary, low binary, high binary, paths binary")
+    return edges.repartitionById(parts, F.col("part")).mapInArrow(link, "doc_id long, text_hash long, start int, edges int, source_id long, source_start int")
 
 
 def path_rows(paths: np.ndarray) -> pa.RecordBatch:
-    names = {"doc_id": "doc", "start": "start", "edges": "edges", "source_id": "source", "source_start": "source_start"}
+    names = {"doc_id": "doc", "text_hash": "text", "start": "start", "edges": "edges", "source_id": "source", "source_start": "source_start"}
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(paths[c])) for c in names.values()], list(names))
 
 
 def with_paths(documents: DataFrame, width: int, partitions: int | None) -> DataFrame:
     """The documents, each with its repeated paths in a last column (null: none)."""
     paths = repeated_paths(documents, width, partitions)
-    by_doc = paths.groupBy(F.col("doc_id").alias("__path_doc")).agg(F.collect_list(F.struct("start", "edges")).alias("__paths"))
-    own = F.coalesce(documents["doc_id"], F.lit(int(NO_ID)))
-    return documents.join(by_doc, own == by_doc["__path_doc"], "left").drop("__path_doc")
+    by_doc = paths.groupBy(F.col("doc_id").alias("__path_doc"), F.col("text_hash").alias("__path_text")).agg(F.collect_list(F.struct("start", "edges")).alias("__paths"))
+    own = (F.coalesce(documents["doc_id"], F.lit(int(NO_ID))) == by_doc["__path_doc"]) & (F.xxhash64(documents["text"]) == by_doc["__path_text"])
+    return documents.join(by_doc, own, "left").drop("__path_doc", "__path_text")
 
 
 def repeated_words(batch: pa.RecordBatch, words: Words, width: int) -> np.ndarray:

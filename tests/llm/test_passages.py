@@ -49,6 +49,25 @@ def test_cut_texts_keep_everything_else(documents):
     assert repeated_passages.removal_report(documents([])).isEmpty()
 
 
+def test_texts_with_one_id_or_none_keep_their_own_words(spark):
+    # Made-up texts: long and short ones share passages, and most rows have no id or the same one.
+    draw = random.Random(5)
+    shared = [" ".join(f"s{i}x{j}" for j in range(25)) for i in range(4)]
+    texts = [" ".join([f"own{i}", *draw.sample(shared, draw.randrange(4)), *(f"w{i}x{j}" for j in range(draw.choice((2, 300))))]) for i in range(60)]
+    rows = [((None, 7, i)[i % 3], text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:6], "doc_id long, text string").repartition(5)
+    seen, want = set(), {}
+    for r in sorted(df.selectExpr("coalesce(doc_id, 9223372036854775807) id", "xxhash64(text) hash", "text").distinct().collect()):
+        words, gone = r.text.split(), set()
+        for i in range(len(words) - 19):
+            if (run := tuple(words[i : i + 20])) in seen:
+                gone |= set(range(i, i + 20))
+            seen.add(run)
+        want[words[0]] = [w for i, w in enumerate(words) if i not in gone]
+    got = [r.text.split() for r in repeated_passages.remove_repeated(df).collect()]
+    assert len(got) == 66 and all(words == want[words[0]] for words in got)
+
+
 def test_reordered_passages_are_found(spark, documents):
     # Made-up test items.
     item = "When does the last ferry leave the northern harbour if the tide is low on a winter evening?"
