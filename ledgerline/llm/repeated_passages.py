@@ -74,6 +74,8 @@ def compact(ids: np.ndarray, texts: np.ndarray, doc: np.ndarray, start: np.ndarr
 
 def first_of_equal(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """For each edge the position of the first one with its key, by document and start."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
     order = np.argsort(keys, kind="stable")
     equal = keys[order[1:]] == keys[order[:-1]]
     shared = order[np.append(equal, False) | np.append(False, equal)]

@@ -68,6 +68,12 @@ def test_texts_with_one_id_or_none_keep_their_own_words(spark):
     assert len(got) == 66 and all(words == want[words[0]] for words in got)
 
 
+def test_few_texts_in_many_partitions(documents):
+    df = documents([" ".join(f"w{i}" for i in range(n)) for n in (30, 24, 24, 3)])
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages.removal_report(df.coalesce(1), partitions=200).collect() if r.doc_id is not None}
+    assert got == passages(df.collect(), 20)
+
+
 def test_reordered_passages_are_found(spark, documents):
     # Made-up test items.
     item = "When does the last ferry leave the northern harbour if the tide is low on a winter evening?"
