@@ -52,14 +52,14 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed integer."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed integer."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             bits = np.array([fingerprint(text or "", shingle) for text in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    return documents.select("doc_id", "text").mapInArrow(take, "doc_id long, bits long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(take, "doc_id long, text_hash long, bits long")
 
 
 def masks(distance: int, blocks: int = BLOCKS) -> list[int]:
@@ -133,21 +133,34 @@ def near_groups(bits: np.ndarray, group: np.ndarray, distance: int) -> np.ndarra
 
 
 def near_links(nodes: DataFrame, distance: int) -> DataFrame:
-    """Links between the ids of fingerprints within ``distance``, enough to connect what all links would."""
+    """Links between fingerprints (``bits``) within ``distance``, enough to connect what all links would."""
     upper = F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(np.uint64(m).astype(np.int64).item()))) for i, m in enumerate(masks(distance)))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [[c.to_numpy() for c in batch.columns] for batch in batches]
         if rows:
-            group, bits, ids = map(np.concatenate, zip(*rows))
-            bits = bits.view(np.uint64)
-            order = np.lexsort((gray_rank(bits), group))
-            ids = ids[order]
-            labels = near_groups(bits[order], group[order], distance)
+            group, bits = map(np.concatenate, zip(*rows))
+            order = np.lexsort((gray_rank(bits.view(np.uint64)), group))
+            bits = bits[order]
+            labels = near_groups(bits.view(np.uint64), group[order], distance)
             linked = np.flatnonzero(labels != np.arange(len(labels)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[labels[linked]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(bits[linked]), pa.array(bits[labels[linked]])], ["a", "b"])
 
-    return nodes.select(upper.alias("node"), "bits", "id").repartition("node").mapInArrow(search, "a long, b long")
+    return nodes.select(upper.alias("node"), "bits").repartition("node").mapInArrow(search, "a long, b long")
+
+
+def copy_classes(documents: DataFrame, distance: int, shingle: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``bits`` and ``component_id`` of each document.
+
+    The fingerprints themselves are linked, not ids, which can be missing or stand for several texts.
+    """
+    shared_folder(documents.sparkSession)
+    marked = fingerprints(documents, shingle).checkpoint()
+    nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    components = connected_components(near_links(nodes, distance)).withColumnRenamed("id", "bits")
+    named = nodes.join(components, "bits", "left").select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(named.join(least, "component").select("bits", "component_id"), "bits")
 
 
 def near_copies(documents: DataFrame, distance: int = MAX_DISTANCE, shingle: int = SHINGLE) -> DataFrame:
@@ -156,21 +169,18 @@ def near_copies(documents: DataFrame, distance: int = MAX_DISTANCE, shingle: int
     Documents are linked if their fingerprints differ in ``distance`` bits at
     most, and ``component_id`` is the smallest ``doc_id`` that links lead to. Texts
     without words, null ones too, share the fingerprint 0. Repeated rows each give
-    a row, a null id names no component, and other columns are left out.
+    a row. A null id links others but names no component. Other columns are left out.
     """
-    shared_folder(documents.sparkSession)
-    marked = fingerprints(documents, shingle).checkpoint()
-    nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("id"))
-    components = connected_components(near_links(nodes.filter("id is not null"), distance))
-    named = nodes.join(components, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    classes = copy_classes(documents, distance, shingle)
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first_copies(documents: DataFrame, distance: int = MAX_DISTANCE, shingle: int = SHINGLE) -> DataFrame:
     """The document with the smallest id of each class of near copies, with all its columns.
 
-    Documents without an id, and rows that repeat one, stay.
+    Documents without an id stay, and so do rows that repeat the smallest one. Where
+    texts share an id, each is judged by its own class.
     """
-    classes = near_copies(documents, distance, shingle)
-    later = classes.filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    later = copy_classes(documents, distance, shingle).filter("doc_id != component_id").select(F.col("doc_id").alias("__later_doc"), F.col("text_hash").alias("__later_text")).distinct()
+    same = (documents["doc_id"] == later["__later_doc"]) & (F.xxhash64(documents["text"]) == later["__later_text"])
+    return documents.join(later, same, "left_anti")

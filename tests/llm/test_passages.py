@@ -156,3 +156,21 @@ def test_classes_of_odd_documents(documents):
     kept = [r.doc_id for r in simhash.keep_first_copies(df).collect()]
     assert 5 not in kept and 1 not in kept and {4, 3, 0} <= set(kept)
     assert simhash.near_copies(documents([])).isEmpty()
+
+
+def test_texts_with_one_id_are_judged_each_by_its_own_class(spark):
+    # Made-up texts.
+    prose, other = (" ".join(f"{x}{i}" for i in range(200)) for x in ("word", "other"))
+    df = spark.createDataFrame([(4, prose), (5, prose), (5, other), (None, prose)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in simhash.keep_first_copies(df).collect()} == {(4, prose), (5, other), (None, prose)}
+
+
+def test_a_text_without_id_links_others(spark):
+    # Made-up texts that drift away from the first one, word by word.
+    words = [f"word{i}" for i in range(400)]
+    texts = [" ".join([f"new{i}" for i in range(n)] + words[n:]) for n in range(100)]
+    bits = [simhash.fingerprint(text) for text in texts]
+    near = [[(a ^ b).bit_count() <= 4 for b in bits] for a in bits]
+    a, b, c = next((a, b, c) for a in range(100) for b in range(a, 100) for c in range(b, 100) if near[a][b] and near[b][c] and not near[a][c])
+    df = spark.createDataFrame([(1, texts[a]), (None, texts[b]), (2, texts[c])], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in simhash.near_copies(df).collect()} == {(1, 1), (None, 1), (2, 1)}
