@@ -2,8 +2,8 @@
 
 Each extract is computed with partial and final aggregation, sorted by a
 distributed sort, and only then written as one CSV file with a header line.
-The extract keeps an empty text distinguishable from NULL. A rerun writes a
-new copy and returns it; earlier copies are never appended to.
+The extract keeps an empty text distinguishable from NULL. A rerun replaces the
+file at the same path.
 """
 
 from __future__ import annotations

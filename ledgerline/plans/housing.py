@@ -307,15 +307,20 @@ CLEANED_VIEW = "cleaned_sales_view"
 def cleaned_view_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
     """Publish the cleaned view over a stored working table and delete repeats through it.
 
-    The working table is a copy of the cleaned rows, never the raw input. Rows
-    numbered above 1 among identical sales are removed from that copy, so every
-    Row_Num in the view is 1.
+    The working table is a copy of the cleaned rows, never the raw input. The view
+    numbers identical sales whenever it is read. The rows that it numbers above 1 are
+    removed from the working table, so it numbers every row 1 until repeats come in again.
     """
     folder = out_folder or run_folder(spark, "housing_cleaned_view")
     working = store_table(cleaned_working(_sales(spark, root)), folder, "working_sales")
-    repeats = numbered(working, "Row_Num").filter(F.col("Row_Num") > 1).select("UniqueID")
-    kept = store_table(delete_matching(working, repeats, "UniqueID"), folder, "working_sales")
-    return publish_view(kept.select(*_cleaned_columns("SalesDate"), F.lit(1).cast("bigint").alias("Row_Num")), CLEANED_VIEW)
+    repeats = numbered_view(working).filter(F.col("Row_Num") > 1).select("UniqueID")
+    return numbered_view(store_table(delete_matching(working, repeats, "UniqueID"), folder, "working_sales"))
+
+
+def numbered_view(working: DataFrame) -> DataFrame:
+    """Publish ``cleaned_sales_view``: the cleaned columns of a working table and each row's number among identical sales."""
+    rows = numbered(working, "Row_Num")
+    return publish_view(rows.select(*_cleaned_columns("SalesDate"), "Row_Num"), CLEANED_VIEW)
 
 
 # ---------------------------------------------------------------- runners over a root folder

@@ -1,13 +1,15 @@
 """Reading, storing, snapshotting, publishing and exporting tables.
 
-Each write of a stored table or extract adds a version, and readers take the newest
-complete one. A rerun therefore replaces what a name shows without touching a file
-of an earlier run.
+A stored table or extract has one path of its own, which any tool can read. A rerun
+writes its result beside it first and then takes the path over, so that readers see
+the last complete run and no other. What stood there before is kept under
+``_replaced`` in the same folder, which readers skip; delete it when it is no longer needed.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,28 +48,48 @@ def insert_typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that ``path`` lies in, and its class of paths."""
+    make_path = spark._jvm.org.apache.hadoop.fs.Path
+    return make_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), make_path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a free path, making the folders above it."""
+    files, path = file_system(spark, target)
+    files.mkdirs(path(target).getParent())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def take_over(spark: SparkSession, ready: str, folder: str, name: str) -> None:
+    """Put the finished file or folder ``ready`` in the place of ``folder/name`` and keep what stood there."""
+    files, path = file_system(spark, folder)
+    if files.exists(path(f"{folder}/{name}")):
+        move(spark, f"{folder}/{name}", f"{folder}/_replaced/{time.time_ns():020d}/{name}")
+    move(spark, ready, f"{folder}/{name}")
+
+
+def staging_path(folder: str) -> str:
+    """A path for unfinished output that no reader of ``folder`` sees."""
+    return f"{folder}/_staged/{uuid.uuid4().hex}"
+
+
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``df`` as the newest version of table ``name`` under ``folder`` and return the stored copy.
+    """Store ``df`` as table ``name`` under ``folder``, replacing an earlier one, and return the stored copy.
 
-    Any session reads it back with :func:`stored_table`. A rerun so replaces the
-    table without deleting a file, and one that is cut off leaves the table as it was.
+    ``df`` may read the table that it replaces. A run that is cut off leaves the table as it was.
     """
-    df.write.parquet(f"{folder.rstrip('/')}/{name}/version={time.time_ns():020d}")
+    folder = folder.rstrip("/")
+    staged = staging_path(folder)
+    df.write.parquet(staged)
+    take_over(df.sparkSession, staged, folder, name)
     return stored_table(df.sparkSession, folder, name)
 
 
 def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The newest complete version of table ``name`` under ``folder``."""
-    return spark.read.parquet(newest_version(spark, folder, name))
-
-
-def newest_version(spark: SparkSession, folder: str, name: str) -> str:
-    """Path of the version written last; Spark marks a complete one with an empty file."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/version=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    if not found:
-        raise FileNotFoundError(f"no stored version of {name} under {folder}")
-    return max(mark.getPath().getParent().toString() for mark in found)
+    """Table ``name`` under ``folder``: a plain Parquet read of its path."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -91,15 +113,20 @@ READ_OPTIONS = {**EXTRACT_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mul
 
 
 def export_extract(df: DataFrame, folder: str, name: str, order: Sequence[Column] = ()) -> str:
-    """Write ``df`` in ``order`` as one CSV file with a header line, the newest version of the extract.
+    """Write ``df`` in ``order`` as the CSV file ``name.csv`` with a header line, and return its path.
 
-    A dashboard extract is one file, so one task sorts and writes it. Returns the
-    folder holding the file.
+    The path stays the same from run to run, so that a dashboard can be tied to it.
+    As an extract is one file, one task sorts and writes it.
     """
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    staged = staging_path(folder)
     one = df.repartition(1)
-    path = f"{folder.rstrip('/')}/{name}/version={time.time_ns():020d}"
-    (one.sortWithinPartitions(*order) if order else one).write.options(**EXTRACT_OPTIONS).csv(path)
-    return path
+    (one.sortWithinPartitions(*order) if order else one).write.options(**EXTRACT_OPTIONS).csv(staged)
+    files, path = file_system(spark, staged)
+    (part,) = files.globStatus(path(f"{staged}/part-*"))
+    take_over(spark, part.getPath().toString(), folder, f"{name}.csv")
+    files.delete(path(staged), True)
+    return f"{folder}/{name}.csv"
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

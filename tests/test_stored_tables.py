@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import dashboard, epidemic, housing, loading, market, panel
-from ledgerline.sources.tables import export_extract, newest_version, read_extract, store_table, stored_table
+from ledgerline.sources.tables import export_extract, read_extract, store_table, stored_table
 
 JOBS = {
     "cleaned_sales": housing.cleaning_job,
@@ -25,8 +25,12 @@ def test_rerun_replaces_the_table(spark, data_root, tmp_path, name):
     counts = []
     for folder in ("sf0.01", "sf0.001"):
         JOBS[name](spark, f"{data_root}/{folder}", str(tmp_path))
-        counts.append(stored_table(spark.newSession(), str(tmp_path), name).count())
+        plain = spark.newSession().read.parquet(f"{tmp_path}/{name}")
+        counts.append(plain.count())
     assert counts[0] > counts[1] > 0
+    fresh = tmp_path / "fresh"
+    JOBS[name](spark, f"{data_root}/sf0.001", str(fresh))
+    assert sorted(map(str, plain.collect())) == sorted(map(str, stored_table(spark, str(fresh), name).collect()))
 
 
 @pytest.mark.parametrize("name", dashboard.EXTRACTS)
@@ -34,8 +38,10 @@ def test_rerun_replaces_the_extract_in_order(spark, data_root, tmp_path, name):
     for folder in ("sf0.01", "sf0.001"):
         last = dashboard.export_job(spark, f"{data_root}/{folder}", name, str(tmp_path)).collect()
     schema = dashboard.EXTRACTS[name](dashboard.scan(spark, f"{data_root}/sf0.001", "epi_deaths")).schema
-    again = read_extract(spark.newSession(), newest_version(spark, str(tmp_path), name), schema).collect()
+    again = read_extract(spark.newSession(), f"{tmp_path}/{name}.csv", schema).collect()
     assert again == last
+    with open(tmp_path / f"{name}.csv", encoding="utf-8", newline="") as file:
+        assert file.readline().strip().split(",") == schema.names and sum(1 for _ in file) == len(last)
     if by := dashboard.ORDERED_BY.get(name):
         values = [r[by] for r in again]
         known = [v for v in values if v is not None]
@@ -56,6 +62,13 @@ def test_an_empty_table_replaces_a_full_one(spark, tmp_path):
     assert stored_table(spark, str(tmp_path), "numbers").count() == 0
 
 
+def test_a_table_may_replace_itself(spark, tmp_path):
+    numbers = store_table(spark.range(10), str(tmp_path), "numbers")
+    assert store_table(numbers.filter("id > 6"), str(tmp_path), "numbers").count() == 3
+    kept = list((tmp_path / "_replaced").glob("*/numbers"))
+    assert len(kept) == 1 and spark.read.parquet(str(kept[0])).count() == 10
+
+
 def test_extract_keeps_texts(spark, tmp_path):
     texts = ["a\nb", 'say "x"', "\\N", "", " ", None, "a,b", "\\", '"']
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
