@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import byte_pairs, leaked_tests, line_rules, main_text, quality_ranking, repeated_passages, simhash, token_counts, url_rules
+from ledgerline.llm import byte_pairs, centroid_clusters, leaked_tests, line_rules, main_text, quality_ranking, repeated_passages, simhash, token_counts, url_rules
 
 VOCABULARY, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
@@ -65,3 +65,8 @@ def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of each page."""
     return main_text.extract_main_text(table(spark, root, "pages"))
+
+
+def run_centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding."""
+    return centroid_clusters.cluster_vectors(table(spark, root, "embeddings"))
