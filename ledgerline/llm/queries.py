@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import byte_pairs, centroid_clusters, leaked_tests, line_rules, main_text, quality_ranking, repeated_passages, simhash, token_counts, url_rules
+from ledgerline.llm import byte_pairs, centroid_clusters, leaked_tests, line_rules, main_text, quality_ranking, repeated_passages, secret_scan, simhash, token_counts, url_rules
 
 VOCABULARY, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
@@ -70,3 +70,9 @@ def run_main_text(spark: SparkSession, root: str) -> DataFrame:
 def run_centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
     """The cluster of each embedding."""
     return centroid_clusters.cluster_vectors(table(spark, root, "embeddings"))
+
+
+def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in each document, by formats learnt from all documents."""
+    documents = table(spark, root, "documents")
+    return secret_scan.secret_report(secret_scan.find_secrets(documents, secret_scan.learn_formats(documents)))
