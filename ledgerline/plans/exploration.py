@@ -7,19 +7,23 @@ the shuffle, so a large group never has to sit in one task.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
-from ledgerline.sources.tables import scan
+from ledgerline.session import run_folder
+from ledgerline.sources.tables import scan, store_table
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Mergeable sketches of 2 to this power bytes: their estimates are off by about 0.6% (one standard deviation).
+SKETCH_BITS = 15
 
 
 def price_quantiles(sales: DataFrame) -> DataFrame:
@@ -62,6 +66,41 @@ def owner_clusters(sales: DataFrame, id_col: str = "UniqueID", link_cols: tuple[
     return labels.join(sizes, "cluster_id").select(id_col, "cluster_id", "cluster_size")
 
 
+def parcel_summaries(sales: DataFrame) -> DataFrame:
+    """For each day of sale its number of sales and a small sketch of the distinct parcels, which can be merged over days."""
+    return sales.filter("SaleDate is not null").groupBy(F.to_date("SaleDate").alias("day")).agg(
+        F.count("*").alias("n_sales"), F.hll_sketch_agg("ParcelID", SKETCH_BITS).alias("parcels")
+    )
+
+
+def parcels_between(summaries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """One row: the sales and about how many distinct parcels were sold from ``first`` to ``last``, both included."""
+    days = summaries.filter(F.col("day").between(F.lit(first), F.lit(last)))
+    return days.agg(F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"), F.coalesce(merged_estimate(), F.lit(0)).alias("approx_parcels"))
+
+
+def merged_estimate() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("parcels"))
+
+
+def rolling_years(summaries: DataFrame) -> DataFrame:
+    """For each calendar month with sales, the sales and distinct parcels of the twelve months that end with it."""
+    month = F.trunc("day", "month").alias("sold")
+    months = summaries.groupBy(month).agg(F.sum("n_sales").alias("n_sales"), F.hll_union_agg("parcels").alias("parcels"))
+    ends = F.explode(F.sequence("sold", F.add_months("sold", 11), F.expr("interval 1 month"))).alias("month")
+    years = months.select(ends, "n_sales", "parcels").groupBy("month").agg(F.sum("n_sales").alias("n_sales"), merged_estimate().alias("approx_parcels"))
+    return years.join(months.select(F.col("sold").alias("month")), "month", "left_semi")
+
+
+def parcels_any_range_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
+    """Store the daily summaries as ``parcel_summaries`` and report each rolling year from them.
+
+    :func:`parcels_between` answers any other range of days from the stored table.
+    """
+    summaries = parcel_summaries(scan(spark, root, "parcel_sales"))
+    return rolling_years(store_table(summaries, out_folder or run_folder(spark, "housing_parcels"), "parcel_summaries"))
+
+
 def run_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return price_quantiles(scan(spark, root, "parcel_sales"))
 

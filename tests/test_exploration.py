@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import pytest
+
 from ledgerline.plans import exploration as X
-from ledgerline.sources.tables import scan
+from ledgerline.sources.tables import scan, stored_table
 from oracle import assert_same_rows, duckdb_rows
 
 
@@ -96,3 +99,23 @@ def test_owner_clusters_follow_chains(spark):
 def test_owner_clusters_match_reference_sql(spark, data_root):
     root = f"{data_root}/sf0.01"
     assert_same_rows(X.run_owner_clusters(spark, root), root, X.OWNER_CLUSTERS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_parcels_of_any_range(spark, data_root, tmp_path, folder):
+    sales = [(r.SaleDate.date(), r.ParcelID) for r in X.scan(spark, f"{data_root}/{folder}", "parcel_sales").filter("SaleDate is not null").collect()]
+
+    def check(n_sales, approx, inside):
+        parcels = len({p for d, p in inside if p is not None})
+        assert n_sales == len(inside) and abs(approx - parcels) <= (2 if parcels < 100 else 0.03 * parcels)
+
+    rows = X.parcels_any_range_job(spark, f"{data_root}/{folder}", str(tmp_path)).collect()
+    assert {r.month for r in rows} == {d.replace(day=1) for d, _ in sales} and len(rows) == len({r.month for r in rows})
+    for r in rows:
+        months = r.month.year * 12 + r.month.month
+        check(r.n_sales, r.approx_parcels, [(d, p) for d, p in sales if 0 <= months - d.year * 12 - d.month < 12])
+    stored = stored_table(spark.newSession(), str(tmp_path), "parcel_summaries")
+    for first, last in (((2013, 2, 3), (2018, 11, 7)), ((2015, 5, 5), (2015, 5, 20)), ((1990, 1, 1), (1990, 1, 2))):
+        first, last = datetime.date(*first), datetime.date(*last)
+        (r,) = X.parcels_between(stored, first, last).collect()
+        check(r.n_sales, r.approx_parcels, [(d, p) for d, p in sales if first <= d <= last])
