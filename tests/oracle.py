@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("epi_deaths", "epi_vaccinations", "parcel_sales", "epi_source")
+TABLES = ("epi_deaths", "epi_vaccinations", "parcel_sales", "epi_source", "assessed_sales")
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
