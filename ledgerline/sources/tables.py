@@ -55,9 +55,8 @@ def file_system(spark: SparkSession, path: str):
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a free path, making the folders above it."""
+    """Move a file or folder to a free path in a folder that exists."""
     files, path = file_system(spark, target)
-    files.mkdirs(path(target).getParent())
     if not files.rename(path(source), path(target)):
         raise OSError(f"could not move {source} to {target}")
 
@@ -66,7 +65,9 @@ def take_over(spark: SparkSession, ready: str, folder: str, name: str) -> None:
     """Put the finished file or folder ``ready`` in the place of ``folder/name`` and keep what stood there."""
     files, path = file_system(spark, folder)
     if files.exists(path(f"{folder}/{name}")):
-        move(spark, f"{folder}/{name}", f"{folder}/_replaced/{time.time_ns():020d}/{name}")
+        replaced = f"{folder}/_replaced/{time.time_ns():020d}"
+        files.mkdirs(path(replaced))
+        move(spark, f"{folder}/{name}", f"{replaced}/{name}")
     move(spark, ready, f"{folder}/{name}")
 
 
