@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm import byte_pairs, leaked_tests, quality_ranking, repeated_passages, simhash
 from ledgerline.llm.queries import VOCABULARY, table, tokenizer_file
 from ledgerline.session import run_folder
+from ledgerline.sources.tables import store_table
+
+#: More than any document's id.
+AFTER_ALL = 1 << 60
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +28,17 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has."""
-    return repeated_passages.remove_repeated(docs)
+    """All documents, without passages that an earlier one has.
+
+    Documents with passages of the benchmark count as the last. They are dropped next, and
+    what a clean document shares with them would be lost if it stood only there.
+    """
+    found = leaked_tests.find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    # A stored list has a known size, by which Spark decides whether to send it to all tasks.
+    leaked = store_table(found.withColumn("later", F.lit(AFTER_ALL)), run_folder(spark, "corpus"), "leaked")
+    later = F.coalesce("later", F.lit(0))
+    ordered = docs.join(leaked, "doc_id", "left").withColumn("doc_id", F.col("doc_id") + later)
+    return repeated_passages.remove_repeated(ordered).withColumn("doc_id", F.col("doc_id") - later).select(docs.columns)
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
