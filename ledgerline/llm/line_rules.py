@@ -20,14 +20,21 @@ from ledgerline.llm.words import Words, covered, text_slices
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
+#: Signs that end a sentence: of Latin, Greek and Cyrillic, Chinese and Japanese, Arabic and Urdu, Indic, Armenian and Ethiopic writing.
+ENDS = ".!?…:;" "。！？．" "؟۔؛" "।॥" "։" "።፧"
 #: A sentence's end, perhaps in quotes or brackets; repeated marks end none.
-SENTENCE_END = re.compile(r"""(?<![!?#*$%&|<>])([.!?…:;]|\.{3}|[。！？])["'”’»)\]]*\s*$""")
+SENTENCE_END = re.compile(rf"""(?<![!?#*$%&|<>])([{ENDS}]|\.{{3}})["'”’»」』)\]]*\s*$""")
 #: Signs that part the entries of a menu.
 MENU_SIGNS = re.compile(r"\s[|»›>•·/]\s|\s::\s")
 #: Words with a sign after them that prose doesn't have there.
 NOISE = re.compile(r"[^\W\d_][#*$%&|<>]{2,}|[^\W\d_],?!!")
+#: Whole notices; a word like "cookie" or "subscribe" alone also stands in prose.
 BOILERPLATE = re.compile(
-    r"all rights reserved|cookie|privacy policy|terms of (use|service)|javascript|sign up|log in|subscribe|newsletter|click here|lorem ipsum", re.I
+    r"all rights reserved|lorem ipsum|privacy policy|terms of (use|service)"
+    r"|\b(uses?|accept|enable|store|reject)( \w+)? cookies\b|\bcookie (policy|settings|preferences|notice|consent)"
+    r"|\b(enable|requires?|activate|turn on) javascript|\bjavascript (is|must|has to)\b"
+    r"|^\W*(please )?(sign up|log in|sign in|subscribe|click here)\b|\b(sign up|subscribe|log in) (now|here|to|for) (our|the|this|your|free)\b|\bclick here (to|for)\b|\bour newsletter\b",
+    re.IGNORECASE,
 )
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
