@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.words import Words, covered, text_slices
+from ledgerline.llm.words import Words, covered, mix, text_slices
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -79,10 +79,8 @@ def text_counts(texts: pa.Array, limits: Limits) -> dict[str, np.ndarray]:
     keys = words.windows(np.asarray(ids, np.uint64) + np.uint64(1), limits.window)
     starts = np.flatnonzero(words.whole(limits.window))
     # A passage repeats within one text, so the text is part of the key.
-    _, group, size = np.unique(
-        np.rec.fromarrays([row[starts], keys[starts]]) if len(starts) else np.zeros(0), return_inverse=True, return_counts=True
-    )
-    repeated = covered(starts[size[group] > 1] if len(starts) else starts, limits.window, len(words))
+    _, group, size = np.unique(keys[starts] ^ mix(row[starts].astype(np.uint64) + np.uint64(1)), return_inverse=True, return_counts=True)
+    repeated = covered(starts[size[group] > 1], limits.window, len(words))
     return {
         "n_words": words.counts,
         "word_chars": np.bincount(row, inside[words.end] - inside[words.start], n).astype(np.int64),
