@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.text import VACANT_FLAG_WORDS, recode, split_at_first, split_from_right
 from ledgerline.operators.cleaning import delete_matching, fill_from_group, first_per_key
