@@ -3,14 +3,17 @@
 A rule is a regular expression over ``host/path``, with the literal tokens that
 any matching address holds. Each rule is filed under the one of its tokens that
 fewest addresses have. An address then fetches the rules filed under its own
-tokens, and only these few run their expressions. Everything is built from
-Spark's own functions, without a shuffle of the addresses.
+tokens, and only these few run their expressions. A token's checksum tells where
+its rules lie, so a fetch takes as long for ten thousand rules as for ten.
+Everything is built from Spark's own functions, without a shuffle of the addresses.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import zlib
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,15 +78,27 @@ def tokens_of(address: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(lower_ascii(address), F.lit(f"({TOKEN})"), 1))
 
 
+def lookup(values: dict[str, list], kind: str) -> Callable[[Column], Column]:
+    """A function that gives the values under a token, an array of ``kind``, which is empty for other tokens.
+
+    There are as many buckets as tokens, and the token's checksum names its bucket.
+    """
+    buckets: list[list[dict]] = [[] for _ in range(max(1, len(values)))]
+    for token, own in values.items():
+        buckets[zlib.crc32(token.encode()) % len(buckets)].append({"token": token, "values": own})
+    stored = F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<token:string,values:array<{kind}>>>>")
+
+    def fetch(token: Column) -> Column:
+        bucket = F.get(stored, (F.crc32(token) % len(buckets)).cast("int"))
+        return F.flatten(F.transform(F.filter(bucket, lambda entry: entry["token"] == token), lambda entry: entry["values"]))
+
+    return fetch
+
+
 def rule_index(addresses: DataFrame, rules: tuple[Rule, ...]) -> dict[str, list[Rule]]:
     """File each rule under its rarest token among all addresses; what comes back holds a count per rule token at most."""
-    wanted = sorted({t for rule in rules for t in rule.tokens})
-    counts = (
-        addresses.select(F.explode(F.array_intersect(tokens_of(F.col("address")), F.array(*map(F.lit, wanted)))).alias("token"))
-        .groupBy("token")
-        .count()
-        .collect()
-    )
+    wanted = lookup({t: [t] for rule in rules for t in rule.tokens}, "string")
+    counts = addresses.select(F.explode(F.flatten(F.transform(tokens_of(F.col("address")), wanted))).alias("token")).groupBy("token").count().collect()
     seen = {row["token"]: row["count"] for row in counts}
     index: dict[str, list[Rule]] = {}
     for rule in rules:
@@ -102,9 +117,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES + WORD_RUL
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = parts.withColumn("address", F.concat("host", "path"))
     index = {token: [asdict(rule) for rule in filed] for token, filed in rule_index(judged, rules).items()}
-    kind = "map<string,array<struct<name:string,pattern:string,verdict:string,listed:boolean>>>"
-    filed = F.from_json(F.lit(json.dumps(index)), kind)
-    fetched = F.flatten(F.filter(F.transform(tokens_of(F.col("address")), lambda t: F.element_at(filed, t)), F.isnotnull))
+    filed = lookup(index, "struct<name:string,pattern:string,verdict:string,listed:boolean>")
+    fetched = F.flatten(F.transform(tokens_of(F.col("address")), filed))
     fitting = F.filter(fetched, lambda rule: F.rlike(F.col("address"), rule["pattern"]))
     longest = F.array_max(
         F.transform(
