@@ -76,7 +76,7 @@ class BytePairCodec:
         rows = [line.split() for line in vocabulary.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.keys = list(self.ranks)
+        self.keys, self.ids = list(self.ranks), list(self.ranks.values())
         self.whole = PerfectHash(self.keys)
         self.split = regex.compile(pattern).findall
         self.words, self.memo = Memo(self.encode_word), PieceMemo(self.encode_piece)
@@ -94,7 +94,7 @@ class BytePairCodec:
     def encode_word(self, match: str) -> bytes:
         word = match.encode()
         i = self.whole[word]
-        ids = [self.ranks[word]] if i is not None and self.keys[i] == word else self.merge(word)
+        ids = [self.ids[i]] if i is not None and self.keys[i] == word else self.merge(word)
         return pack(f"<{len(ids)}I", *ids)
 
     def merge(self, word: bytes) -> list[int]:
