@@ -4,6 +4,10 @@ Words score positive and tags negative. Pages whose author marked an article sho
 how much: a word counts as far as words in the same surroundings lie within the
 article, and a tag costs as far as it stands outside. One linear scan then finds
 the contiguous stretch with the highest sum. That needs no mark on the page at hand.
+
+Within the stretch, menus, adverts and the like are left out. These are elements whose
+class never stands in a marked article, and those that are named as such, since
+many authors put adverts and reader comments inside the mark.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -27,18 +32,25 @@ TOKEN = re.compile(
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*)>|(?P<text>[^<]+|<)""",
     re.I | re.S,
 )
-CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?\s*([\w-]+)""", re.I)
+LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements without an end tag, and those that don't part blocks of text.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Elements that are no part of an article even in its midst, by name or by a word of their class.
+#: Elements that are no part of an article even in its midst, by element name and by what their class calls them.
 ASIDE_NAMES = frozenset("nav aside footer form button select dialog iframe".split())
-ASIDE_CLASS = re.compile(r"(^|[-_])(ad|ads|advert\w*|banner|comments?|cookies?|menu|newsletter|notice|promo|related|share|sidebar|sponsor\w*)([-_]|$)", re.I)
+ASIDE_LABELS = frozenset(
+    "ad ads advert adverts advertisement advertising banner comment comments cookie cookies menu newsletter notice promo related share sharing sidebar sponsor sponsored".split()
+)
+#: Words that say where or how an element is laid out, not what it holds.
+LAYOUT = frozenset("area bar block bottom box buttons container content group inner item left links list main outer panel right section top widget wrap wrapper".split())
 
 
 @dataclass
 class Token:
-    """A tag (``text`` is None) or text, with the elements open around it."""
+    """A tag (``text`` is None) or text, with the elements open around it.
+
+    An element's kind is its name, then its classes, id and role, joined by dots.
+    """
 
     kind: str
     text: str | None
@@ -58,8 +70,8 @@ def page_tokens(html: str) -> Iterator[Token]:
                 depth = next((i for i in range(len(around) - 1, -1, -1) if around[i].partition(".")[0] == name), None)
                 around = around if depth is None else around[:depth]
             else:
-                label = CLASS.search(m["rest"])
-                kind = f"{name}.{label[1].lower()}" if label else name
+                labels = " ".join("".join(filter(None, found)) for found in LABELS.findall(m["rest"]))
+                kind = ".".join([name, *labels.lower().split()])
                 if name == "p" and around and around[-1] == "p":
                     around = around[:-1]
                 yield Token(kind, None, around)
@@ -67,6 +79,21 @@ def page_tokens(html: str) -> Iterator[Token]:
                     around = (*around, kind)
 
 
+@lru_cache(maxsize=1 << 16)
+def signs(kind: str) -> tuple[str, ...]:
+    """What is counted of an element: its name with each of its labels, or the name alone if it has none."""
+    name, *labels = kind.split(".")
+    return tuple(f"{name}.{label}" for label in labels) or (name,)
+
+
+@lru_cache(maxsize=1 << 16)
+def named_aside(kind: str) -> bool:
+    """Whether the element's name, or the last word of a label that isn't about layout, stands for an aside."""
+    name, *labels = kind.split(".")
+    words = ([w for w in re.split(r"[-_\d]+", label) if w and w not in LAYOUT] for label in labels)
+    return name in ASIDE_NAMES or any(w and w[-1] in ASIDE_LABELS for w in words)
+
+
 @dataclass
 class Weights:
     """Words and tags of marked pages, inside and outside of the article; what was never seen counts half."""
@@ -80,8 +107,12 @@ class Weights:
 
     def score(self, token: Token) -> float:
         if token.text is None:
-            return -TAG_COST - (1 - self.share(token.kind))
-        return len(token.text.split()) * min((self.share("in " + x) for x in token.around), default=0.5)
+            return -TAG_COST - (1 - min(map(self.share, signs(token.kind))))
+        return len(token.text.split()) * min((self.share("in " + x) for kind in token.around for x in signs(kind)), default=0.5)
+
+    def is_aside(self, kind: str) -> bool:
+        """Whether an element is no part of an article: by its name, or as one of its labels was only seen outside."""
+        return named_aside(kind) or any("." in x and self.outside["in " + x] and not self.inside["in " + x] for x in signs(kind))
 
 
 def marked_counts(html: str) -> tuple[Counter, Counter] | None:
@@ -93,9 +124,9 @@ def marked_counts(html: str) -> tuple[Counter, Counter] | None:
         within = any(x.partition(".")[0] == "article" for x in token.around) and token.kind != "/article"
         counts = inside if within else outside
         if token.text is None:
-            counts[token.kind] += 1
+            counts.update(signs(token.kind))
         else:
-            for x in set(token.around):
+            for x in {x for kind in token.around for x in signs(kind)}:
                 counts["in " + x] += len(token.text.split())
     return inside, outside
 
@@ -112,11 +143,6 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return stretch
 
 
-def is_aside(kind: str) -> bool:
-    name, _, label = kind.partition(".")
-    return name in ASIDE_NAMES or ASIDE_CLASS.search(label) is not None
-
-
 def main_text(html: str, weights: Weights) -> str:
     """The article's blocks, parted by an empty line; white space within a block is one blank."""
     tokens = list(page_tokens(html))
@@ -125,7 +151,7 @@ def main_text(html: str, weights: Weights) -> str:
     for token in tokens[start:end]:
         name = token.kind.lstrip("/").partition(".")[0]
         if token.text is not None:
-            if not any(map(is_aside, token.around)):
+            if not any(map(weights.is_aside, token.around)):
                 blocks[-1] += unescape(token.text)
         elif name == "br":
             blocks[-1] += " "
@@ -135,7 +161,7 @@ def main_text(html: str, weights: Weights) -> str:
 
 
 def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> Weights:
-    """Count words and tags on about ``max_labelled`` pages that mark an article, chosen by a hash of their url."""
+    """Count words and tags on about ``max_labelled`` of the pages that mark one article, chosen by a hash of id and url."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
@@ -149,8 +175,9 @@ def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> Weights
             [pa.array(keys, pa.string()), pa.array([inside[k] for k in keys], pa.int64()), pa.array([outside[k] for k in keys], pa.int64())], ["key", "inside", "outside"]
         )
 
-    step = max(1, pages.count() // max_labelled)
-    chosen = pages.filter(F.col("html").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(step)) == 0)).select("html")
+    marked = pages.filter(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1)
+    step = max(1, marked.count() // max_labelled)
+    chosen = marked.filter(F.pmod(F.xxhash64("page_id", "url"), F.lit(step)) == 0).select("html")
     counts = chosen.mapInArrow(count, "key string, inside long, outside long").groupBy("key").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     rows = counts.collect()
     return Weights(Counter({r["key"]: r["inside"] for r in rows}), Counter({r["key"]: r["outside"] for r in rows}))

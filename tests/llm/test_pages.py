@@ -27,6 +27,24 @@ def test_article_of_a_page(spark):
     assert main_text.extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_classes_are_read_as_a_whole():
+    # Made-up page: a class that merely begins like an aside, and comments under the second of two classes.
+    page = PAGE.replace('"comments"', '"block comments"').replace("<b>ferry", '<span class="share-price">cheap</span> <b>ferry')
+    weights = main_text.Weights(*main_text.marked_counts(page))
+    want = "Ferry & fog\n\nThe cheap ferry left late.\n\nNobody minded. Much."
+    assert main_text.main_text(page, weights) == want
+    # A label that marked pages only have outside of the article is left out on a page without a mark.
+    weights = main_text.Weights(*main_text.marked_counts(page.replace("</nav>", '</nav><p class="teaser">More boats</p>')))
+    bare = page.replace("article>", "div>").replace("<p>Nobody", '<p class="teaser">More boats</p><p>Nobody')
+    assert main_text.main_text(bare, weights) == want
+
+
+def test_weights_come_from_marked_pages(spark):
+    rows = [(i, "http://x.org/", PAGE if i % 50 == 0 else "<p>no mark</p>") for i in range(500)]
+    weights = main_text.learn_weights(spark.createDataFrame(rows, "page_id long, url string, html string"), 10)
+    assert weights.inside["article"] == 0 and weights.outside["article"] == 10
+
+
 def test_best_stretch():
     assert main_text.best_stretch([1, -2, 3, -1, 2, -5, 4]) == (2, 5) and main_text.best_stretch([-1, -2]) == (0, 0)
 
@@ -50,6 +68,14 @@ def test_longest_site_rule_decides(spark):
     assert url_rules.judge_urls(pages.limit(0)).isEmpty()
 
 
+def test_each_of_many_rules_is_found(spark):
+    rules = tuple(url_rules.site_rule("block", f"site{i}.org", "/a/") for i in range(3000))
+    pages = spark.range(0, 6000, 7).selectExpr("id as page_id", "concat('http://site', id, '.org/a/b') as url")
+    got = {r.page_id: r.rule for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {i: f"site{i}.org/a/" if i < 3000 else None for i in range(0, 6000, 7)}
+    assert {r.verdict for r in url_rules.judge_urls(pages, ()).collect()} == {"allow"}
+
+
 def test_rules_agree_with_trying_each(spark, data_root):
     pages = table(spark, f"{data_root}/sf0.1", "pages")
     for r in url_rules.judge_urls(pages).collect():
