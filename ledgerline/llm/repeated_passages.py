@@ -12,6 +12,7 @@ other, they form a path that is handled as one row:
    to a row. There equal edges meet, and all but the first are linked to its
    coordinates: document and word. A document is known by its id and a hash of its
    text, so texts without an id, or with the same one, are not mistaken for each other.
+   Edges of a seed so common that it would fill a partition are dealt out one by one.
 3. Edges whose own and whose source coordinates both advance by one word
    compact into a path. A join by document brings the paths to their own text, where
    adjoining ones merge and their words are cut.
@@ -125,15 +126,34 @@ def edge_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple
         yield block()
 
 
-def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | None = None) -> DataFrame:
-    """Runs of words whose sequence starts earlier, with the place of their source.
+def common_seeds(documents: DataFrame, width: int, parts: int) -> np.ndarray:
+    """All seeds that more than one in ``parts`` edges have, and at most ``2 * parts`` seeds.
 
-    ``doc_id``, ``text_hash``, ``start`` (the first word), ``edges`` (starts of repeated windows
-    in a row), ``source_id`` and ``source_start``. Earlier is a smaller ``doc_id``, or an earlier
-    start in the same document. Among texts with the same id, or without one, the hash of the
-    text decides. Rows with the same id and text count as one document.
+    A seed with that share of all edges has half of it in some blocks, which then hold
+    at least half of its edges. So each block names its own common seeds only.
     """
-    parts = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, _, seed, _, key in edge_blocks(batches, width):
+            _, own = np.unique(key, return_index=True)
+            seeds, edges = np.unique(seed[own], return_counts=True)
+            often = edges * 2 * parts >= len(own)
+            found = pa.array([None, *seeds[often].view(np.int64).tolist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([found, pa.array([len(own), *edges[often].tolist()], pa.int64())], ["seed", "edges"])
+
+    counts = with_hashes(documents).mapInArrow(count, "seed long, edges long").groupBy("seed").agg(F.sum("edges").alias("edges"))
+    # The row without a seed counts all edges, so it comes first.
+    rows = counts.orderBy(F.desc("edges"), F.col("seed").asc_nulls_first()).limit(2 * parts + 1).collect()
+    return np.array([row["seed"] for row in rows[1:] if row["edges"] * 2 * parts >= rows[0]["edges"]], np.int64).view(np.uint64)
+
+
+def with_hashes(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+
+
+def deal_edges(documents: DataFrame, width: int, parts: int) -> DataFrame:
+    """The edges of all texts, each with the partition (``part``) where it meets its equals, and the paths known so far."""
+    common = common_seeds(documents, width, parts)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts, doc, start, seed, offset, key in edge_blocks(batches, width):
@@ -144,12 +164,13 @@ def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | N
             doc, start, seed, offset, key = doc[stay], start[stay], seed[stay], offset[stay], key[stay]
             new = np.ones(len(stay), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (start[1:] + offset[1:] != start[:-1] + offset[:-1])
-            head = np.flatnonzero(new)
+            alone = np.isin(seed, common)
+            head = np.flatnonzero(new | alone)
             runs = np.zeros(len(head), RUN)
             runs["seed"], runs["doc"], runs["text"], runs["start"] = seed[head], ids[doc[head]], texts[doc[head]], start[head]
             runs["edges"] = np.diff(np.append(head, len(stay)))
             # Edges follow their runs, which are sorted by partition.
-            to = (mix(runs["seed"]) % np.uint64(parts)).astype(np.int64)
+            to = (mix(np.where(alone[head], key[head], runs["seed"])) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(to, kind="stable")
             edge_order = np.argsort(np.repeat(to, runs["edges"]), kind="stable")
             runs, key = runs[order], key[edge_order]
@@ -168,6 +189,20 @@ def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | N
                         sent,
                     )
 
+    sent = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("runs", "low", "high", "paths"))])
+    return with_hashes(documents).mapInArrow(send, "part int, runs binary, low binary, high binary, paths binary")
+
+
+def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | None = None) -> DataFrame:
+    """Runs of words whose sequence starts earlier, with the place of their source.
+
+    ``doc_id``, ``text_hash``, ``start`` (the first word), ``edges`` (starts of repeated windows
+    in a row), ``source_id`` and ``source_start``. Earlier is a smaller ``doc_id``, or an earlier
+    start in the same document. Among texts with the same id, or without one, the hash of the
+    text decides. Rows with the same id and text count as one document.
+    """
+    parts = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {"runs": [], "low": [], "high": []}
         for batch in batches:
@@ -186,8 +221,7 @@ def repeated_paths(documents: DataFrame, width: int = WIDTH, partitions: int | N
         again = np.flatnonzero((doc[first] != doc) | (start[first] != start))
         yield path_rows(compact(ids, texts, doc[again], start[again], doc[first[again]], start[first[again]]))
 
-    sent = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("runs", "low", "high", "paths"))])
-    edges = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(send, "part int, runs binary, low binary, high binary, paths binary")
+    edges = deal_edges(documents, width, parts)
     return edges.repartitionById(parts, F.col("part")).mapInArrow(link, "doc_id long, text_hash long, start int, edges int, source_id long, source_start int")
 
 

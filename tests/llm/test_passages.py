@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerline.llm import leaked_tests, repeated_passages, simhash
 
@@ -68,6 +69,27 @@ def test_texts_with_one_id_or_none_keep_their_own_words(spark):
     assert len(got) == 66 and all(words == want[words[0]] for words in got)
 
 
+def test_a_common_sentence_does_not_fill_a_partition(spark):
+    # Made-up texts of random words around one sentence that all of them have.
+    sentence = "please read the notes on this page before you write to us"
+    texts = spark.range(0, 20000, 1, 4).selectExpr(
+        "id as doc_id",
+        f"concat_ws(' ', transform(sequence(1, 30), i -> hex(xxhash64(id, i))), '{sentence}', transform(sequence(31, 60), i -> hex(xxhash64(id, i)))) as text",
+    )
+    parts = repeated_passages.deal_edges(texts, 20, 200).groupBy("part").agg(F.sum(F.octet_length("low") / 4).alias("edges")).collect()
+    edges = sorted(row.edges for row in parts)
+    assert len(edges) == 200 and edges[-1] < 3 * edges[100]
+
+
+def test_dealt_out_edges_still_meet(spark):
+    # Made-up texts: every window holds the common words, and half of the texts repeat another one.
+    rows = [(i, " ".join(f"{'abcdefgh'[j % 8]}" if j % 12 < 8 else f"w{i // 2}x{j}" for j in range(60))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert len(repeated_passages.common_seeds(df, 20, 50))
+    got = {row.doc_id: row.n_removed for row in repeated_passages.removal_report(df, 20, 50).collect()}
+    assert got == {i: 60 * (i % 2) for i in range(40)}
+
+
 def test_few_texts_in_many_partitions(documents):
     df = documents([" ".join(f"w{i}" for i in range(n)) for n in (30, 24, 24, 3)])
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages.removal_report(df.coalesce(1), partitions=200).collect() if r.doc_id is not None}
