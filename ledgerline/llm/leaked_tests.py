@@ -1,17 +1,21 @@
 """Find documents that hold test passages, also in pieces or in another order.
 
-A passage and a document that share a seed of a few words are tiled: the longest
-run of words that both have is marked in both, then the longest among what is
+A passage and a document that share seeds, which are runs of a few words, are tiled: the
+longest run of words that both have is marked in both, then the longest among what is
 unmarked, and so on down to runs of a seed's length. Running Karp-Rabin hashes find
 runs of any length in one pass. The share of the passage's words under tiles
-decides, so moving its sentences around doesn't hide it.
+decides, so moving its sentences around doesn't hide it. Tiles can't reach beyond shared
+seeds, so a pair is only tiled if the passage's words under these would be enough.
 
-Case and ASCII punctuation don't count. Documents are scanned where they lie;
+Case and ASCII punctuation don't count, and in scripts without blanks each character is
+a word. Passages with fewer words than a seed are not searched: they are too short to
+tell a leak from common speech. Documents are scanned where they lie;
 the test passages travel to them in blocks of bounded size, however many there are.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,12 +36,19 @@ BLOCK_BYTES = 8 << 20
 SIEVE_BITS = 22
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[list(string.punctuation.encode())] = 32
+#: Characters of scripts that don't part words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff])")
 UNSTEP = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
+def plain(text: str) -> str:
+    """The text in one case, with blanks around characters that are words of their own."""
+    return text.lower() if text.isascii() else UNSPACED.sub(r" \1 ", text.casefold())
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The texts' words without case, accented letters included, and without ASCII punctuation."""
-    return Words(pa.array([text and text.casefold() for text in texts.to_pylist()], pa.large_string()), FOLD)
+    return Words(pa.array([text and plain(text) for text in texts.to_pylist()], pa.large_string()), FOLD)
 
 
 class RunningHash:
@@ -110,9 +121,24 @@ class PassageIndex:
         seeds = words.windows(hashes, seed)[starts]
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.items = seeds[order], words.row[starts][order]
+        self.places = (starts - words.first[words.row[starts]])[order]
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[self.seeds >> np.uint64(64 - SIEVE_BITS)] = True
 
+    def within_reach(self, rows: np.ndarray, hits: np.ndarray, coverage: float) -> list[tuple[int, int]]:
+        """Pairs of text and passage that share enough seeds; ``hits``: the places in ``seeds`` that each row matches."""
+        pair, place = rows * len(self.words) + self.items[hits], self.places[hits]
+        order = np.lexsort((place, pair))
+        pair, place = pair[order], place[order]
+        pairs, first = np.unique(pair, return_index=True)
+        # Each seed adds the words up to the pair's next seed.
+        adds = np.full(len(pair), self.seed)
+        adds[:-1] = np.where(pair[1:] == pair[:-1], np.minimum(np.diff(place), self.seed), self.seed)
+        row, item = np.divmod(pairs, len(self.words) or 1)
+        sizes = np.array([len(words) for words in self.words], np.int64)[item]
+        enough = np.add.reduceat(adds, first) / sizes >= coverage if len(pairs) else np.zeros(0, bool)
+        return list(zip(row[enough].tolist(), item[enough].tolist()))
+
     def leaks(self, texts: pa.Array, coverage: float) -> Iterator[Leak]:
         """Passages of which the texts hold at least this share."""
         words = plain_words(texts)
@@ -122,7 +148,7 @@ class PassageIndex:
         low, high = (np.searchsorted(self.seeds, seeds[start], side) for side in ("left", "right"))
         rows = np.repeat(words.row[start], high - low)
         hits = np.repeat(low, high - low) + np.arange(len(rows)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        for row, item in sorted(set(zip(rows.tolist(), self.items[hits].tolist()))):
+        for row, item in self.within_reach(rows, hits, coverage):
             passage = self.words[item]
             found = tiles(passage, hashes[words.first[row] : words.first[row + 1]], self.seed)
             share = sum(n for _, _, n in found) / len(passage)

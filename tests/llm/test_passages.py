@@ -117,6 +117,30 @@ def test_case_of_accented_letters_does_not_hide_a_passage():
         assert [x.coverage for x in leaked_tests.PassageIndex([(1, item)]).leaks(pa.array([None, text]), 0.9)] == [1.0]
 
 
+def test_scripts_without_blanks_are_searched():
+    item = "東京の天気は明日晴れます"
+    texts = pa.array([f"前置き{item}以上", item[:6] + "雨" + item[6:], item[::-1], "plain"])
+    assert [(x.row, x.coverage) for x in leaked_tests.PassageIndex([(1, item)]).leaks(texts, 0.5)] == [(0, 1.0), (1, 1.0)]
+
+
+def test_leaks_equal_tiling_all_pairs():
+    # Made-up texts of few words, so that many pairs share some seeds.
+    rng = random.Random(5)
+    items = [(i, " ".join(rng.choices("abc", k=rng.randint(1, 25)))) for i in range(60)]
+    texts = pa.array([" ".join(rng.choices("abcd", k=rng.randint(0, 60))) for _ in range(60)] + [None])
+    index = leaked_tests.PassageIndex(items)
+    words = leaked_tests.plain_words(texts)
+    hashes = words.hashes()
+    for coverage in (0.3, 0.5, 0.9):
+        want = set()
+        for row in range(len(texts)):
+            for item, passage in enumerate(index.words):
+                found = leaked_tests.tiles(passage, hashes[words.first[row] : words.first[row + 1]])
+                if found and sum(n for _, _, n in found) / len(passage) >= coverage:
+                    want.add((row, item))
+        assert want and {(x.row, x.item_id) for x in index.leaks(texts, coverage)} == want
+
+
 def test_tiles_take_the_longest_first():
     a, b = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64), np.array([6, 7, 8, 9, 1, 2, 3, 4, 5], np.uint64)
     assert leaked_tests.tiles(a, b, 3) == [(0, 4, 5), (5, 0, 3)]
