@@ -14,7 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,8 +32,11 @@ DELAY_DAYS = 14
 DAY_SECONDS = 86_400
 WEEK = ["location", "week_start"]
 TOTALS = "location string, week_start date, new_vaccinations long, days_reported long"
-# By weekday from Monday on: when the newest report was published, and its doses.
-NEWEST = "published array<long>, doses array<long>"
+# The newest report of each location and weekday (0 is Monday).
+REPORT = pa.schema([("location", pa.string()), ("weekday", pa.int32()), ("published", pa.int64()), ("doses", pa.int64())])
+NEWEST = "location array<string>, weekday array<int>, published array<long>, doses array<long>"
+# Locations share the state of a week in so many groups, as each call for a group costs far more than a report.
+GROUPS = 8
 
 
 def week_start() -> Column:
@@ -44,27 +50,31 @@ def is_late(delay_days: int = DELAY_DAYS) -> Column:
 
 
 def week_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take the new reports of a location's week and give its totals, or forget a week that has closed."""
+    """Take new reports of a week from a group of locations and give the totals of these locations, or forget a week that has closed."""
     if state.hasTimedOut:
         state.remove()
         return
-    published, doses = map(list, state.get) if state.exists else ([None] * 7, [None] * 7)
-    for batch in batches:
-        for day, at, count in zip(batch["weekday"], batch["published"], batch["doses"]):
-            if published[day] is None or at > published[day]:
-                # Counts come as text, since a column with gaps would turn whole numbers into floats.
-                published[day], doses[day] = int(at), None if count is None else int(count)
-    state.update((published, doses))
-    location, start = key
+    held = [pa.table(dict(zip(REPORT.names, state.get)), REPORT)] if state.exists else []
+    # Counts come as text, since a column with gaps would turn whole numbers into floats.
+    new = [pa.table({c: pa.array(batch[c], pa.string() if c == "doses" else REPORT.field(c).type, from_pandas=True) for c in REPORT.names}).cast(REPORT) for batch in batches]
+    reports = pa.concat_tables([*held, *new]).combine_chunks()
+    place = reports["location"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    day, published = place * 7 + reports["weekday"].to_numpy(), reports["published"].to_numpy()
+    # Of reports published at the same time the first to arrive stays.
+    order = np.lexsort((-published, day))
+    newest = reports.take(order[np.unique(day[order], return_index=True)[1]])
+    state.update(tuple(newest[c].to_pylist() for c in REPORT.names))
+    start = key[0]
     end = (pd.Timestamp(start) + pd.Timedelta(days=7)).value // 1_000_000
     state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
-    known = [n for n in doses if n is not None]
+    changed = pa.concat_tables(new)["location"].unique()
+    totals = newest.filter(pc.is_in(newest["location"], changed)).group_by("location").aggregate([("doses", "sum"), ("weekday", "count")])
     yield pd.DataFrame(
         {
-            "location": [location],
-            "week_start": [start],
-            "new_vaccinations": pd.array([sum(known) if known else None], "Int64"),
-            "days_reported": [7 - published.count(None)],
+            "location": totals["location"].to_pandas(),
+            "week_start": start,
+            "new_vaccinations": pd.array(totals["doses_sum"].to_pylist(), "Int64"),
+            "days_reported": totals["weekday_count"].to_pandas(),
         }
     )
 
@@ -85,15 +95,16 @@ def weekly_doses_job(spark: SparkSession, source: str, out_folder: str | None =
         reports.filter(~is_late(delay_days))
         .withWatermark("last_updated", f"{delay_days} days")
         .select(
-            "location",
             week_start().alias("week_start"),
+            F.pmod(F.xxhash64("location"), F.lit(GROUPS)).alias("locations"),
+            "location",
             F.weekday("date").alias("weekday"),
             "last_updated",
             F.unix_micros("last_updated").alias("published"),
             count_value("new_vaccinations").cast("string").alias("doses"),
         )
     )
-    weeks = in_time.groupBy(*WEEK).applyInPandasWithState(week_totals, TOTALS, NEWEST, "update", GroupStateTimeout.EventTimeTimeout)
+    weeks = in_time.groupBy("week_start", "locations").applyInPandasWithState(week_totals, TOTALS, NEWEST, "update", GroupStateTimeout.EventTimeTimeout)
 
     def add(totals: DataFrame, batch: int) -> None:
         # A batch that is repeated after a stop adds the same rows under the same number.
