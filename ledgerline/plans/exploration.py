@@ -61,7 +61,10 @@ def owner_clusters(sales: DataFrame, id_col: str = "UniqueID", link_cols: tuple[
     components = connected_components(links).withColumnRenamed("id", "owner")
     named = owners.join(components, "owner", "left").select(*(F.col(c).alias(f"__{c}") for c in link_cols), F.coalesce("component", "owner").alias("cluster"))
     same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in link_cols))
-    labels = sales.select(id_col, *link_cols).join(named, same, "left").select(id_col, F.coalesce("cluster", id_col).alias("cluster_id"))
+    # Sales without either would all meet in one task of the join.
+    labels = sales.filter(linked).select(id_col, *link_cols).join(named, same).select(id_col, F.col("cluster").alias("cluster_id"))
+    alone = sales.filter(~linked).select(id_col, F.col(id_col).alias("cluster_id"))
+    labels = labels.unionByName(alone)
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select(id_col, "cluster_id", "cluster_size")
 

@@ -119,3 +119,9 @@ def test_distinct_parcels_of_any_range(spark, data_root, tmp_path, folder):
         first, last = datetime.date(*first), datetime.date(*last)
         (r,) = X.parcels_between(stored, first, last).collect()
         check(r.n_sales, r.approx_parcels, [(d, p) for d, p in sales if first <= d <= last])
+
+
+def test_sales_without_an_owner_take_no_part_in_the_join(spark, sf001):
+    plan = X.run_owner_clusters(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "<=>" in line]
+    assert joins and all("Join Inner" in line for line in joins)
