@@ -92,6 +92,15 @@ def test_peer_pairs_with_a_hot_key_match_brute_force(spark):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+def test_peer_pairs_come_in_order_and_spread_a_hot_key(spark):
+    from ledgerline.operators.relational import peer_pairs
+
+    df = spark.range(2000).select("id", F.when(F.col("id") < 600, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 500)).alias("k"))
+    pairs = peer_pairs(df, "k", "id").select("a_k", F.spark_partition_id().alias("part")).collect()
+    assert [r.a_k for r in pairs] == sorted(r.a_k for r in pairs)
+    assert len({r.part for r in pairs if r.a_k == "hot"}) > 4
+
+
 def test_align_and_semi_join(spark):
     from ledgerline.operators.relational import align, having_key_in
 
