@@ -17,7 +17,7 @@ from ledgerline.operators.relational import excluding, missing, ranked
 from ledgerline.plans.epidemic import global_totals
 from ledgerline.plans.sqltext import count_sql, percent_sql
 from ledgerline.session import run_folder
-from ledgerline.sources.tables import export_extract, read_extract, scan
+from ledgerline.sources.tables import export_extract, has_line_breaks, read_extract, scan
 
 # Rollup locations that are not continents or income classes: the whole world and
 # two groupings that overlap the continents. The continent extract leaves them out.
@@ -76,7 +76,7 @@ def export_job(spark: SparkSession, root: str, name: str, out_folder: str | None
     rows = EXTRACTS[name](scan(spark, root, "epi_deaths"))
     order = [F.col(c).desc_nulls_last() for c in rows.columns if c == ORDERED_BY.get(name)]
     path = export_extract(rows, folder, name, order)
-    return read_extract(spark, path, rows.schema)
+    return read_extract(spark, path, rows.schema, has_line_breaks(rows))
 
 
 def run_global_numbers(spark: SparkSession, root: str) -> DataFrame:

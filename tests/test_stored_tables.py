@@ -74,3 +74,20 @@ def test_extract_keeps_texts(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     back = read_extract(spark, export_extract(df, str(tmp_path), "texts", [F.col("id")]), df.schema)
     assert [r.text for r in back.collect()] == texts
+
+
+def test_tasks_share_an_extract_without_line_breaks(spark, sf001, tmp_path):
+    from ledgerline.plans.dashboard import export_job, run_infection_by_day
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        found = run_infection_by_day(spark, sf001)
+        assert found.rdd.getNumPartitions() > 4
+        shares = [r.PercentPopulationInfected for r in found.collect()]
+        assert shares == sorted(shares, key=lambda x: (x is None, -(x or 0)))
+        # Made up for this test: a place whose name has a line break.
+        day = found.limit(1).select(F.lit("Upper\nPlace").alias("location"), F.lit(5.0).alias("population"), "date", F.lit(1.0).alias("total_cases"))
+        day.write.parquet(str(tmp_path / "epi_deaths.parquet"))
+        assert [r.Location for r in export_job(spark, str(tmp_path), "infection_by_day").collect()] == ["Upper\nPlace"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
