@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -220,3 +221,17 @@ def test_a_text_without_id_links_others(spark):
     a, b, c = next((a, b, c) for a in range(100) for b in range(a, 100) for c in range(b, 100) if near[a][b] and near[b][c] and not near[a][c])
     df = spark.createDataFrame([(1, texts[a]), (None, texts[b]), (2, texts[c])], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in simhash.near_copies(df).collect()} == {(1, 1), (None, 1), (2, 1)}
+
+
+def test_a_block_of_edges_takes_little_memory():
+    draw = np.random.default_rng(5)
+    texts = [" ".join(map(str, draw.integers(10_000, 99_999, 50_000))) for _ in range(45)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(45)), "text": texts, "text_hash": list(range(45))})
+    tracemalloc.start()
+    try:
+        sizes = [len(block[-1]) for block in repeated_passages.edge_blocks(iter([batch]), 20)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 45 * (50_000 - 19)
+    assert peak < 10 * repeated_passages.BLOCK_BYTES
