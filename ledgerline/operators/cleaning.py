@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.repeats import sent_if_few
+
 
 def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Append computed columns (``ALTER TABLE ADD`` followed by ``UPDATE SET``)."""
@@ -28,8 +30,11 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
 
 
 def delete_matching(base: DataFrame, flagged: DataFrame, row_id: str) -> DataFrame:
-    """Remove the rows of ``base`` whose ``row_id`` appears in ``flagged``."""
-    ids = flagged.select(F.col(row_id).alias("__id")).filter(F.col("__id").isNotNull())
+    """Remove the rows of ``base`` whose ``row_id`` appears in ``flagged``, a stored table.
+
+    Few ids are sent to every task, so that ``base`` needs no shuffle.
+    """
+    ids = sent_if_few(flagged.select(F.col(row_id).alias("__id")).filter(F.col("__id").isNotNull()))
     return base.join(ids, base[row_id] == ids["__id"], "left_anti")
 
 

@@ -1,8 +1,9 @@
 """Row numbers within groups, also where one group is huge.
 
-``row_number() OVER (PARTITION BY keys ORDER BY o)`` takes one shuffle, but sends
-every row of a group to one task. So groups are counted first, which reads the
-key columns alone and aggregates before its shuffle. If one is larger than a
+``row_number() OVER (PARTITION BY keys ORDER BY o)`` shuffles all rows and sends
+every row of a group to one task. So groups are counted first, by a hash of their
+keys. A row alone in its group is number 1 and stays where it is; only the others
+are shuffled. If a group is larger than a
 block, groups are cut into blocks of consecutive ``o`` values
 (``floor(o / block_size)``), so no window partition holds more than
 ``block_size`` rows:
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import null_safe_equal
+from ledgerline.operators.repeats import FEW_VALUES, apart, repeated_groups
 
 DEFAULT_BLOCK = 1 << 16
 
@@ -37,10 +39,24 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str, block_
     first. Block sizes bound the per-task work when ``order`` values are
     roughly dense (record ids); a group then needs one offset row per block.
     """
+    groups = repeated_groups(df, keys)
+    found = groups.agg(F.count("*").alias("groups"), F.max("count").alias("rows")).first()
+    number = number_groups if (found["rows"] or 0) <= block_size else number_blocks
+    if found["groups"] > FEW_VALUES:
+        return number(df, keys, order, out, block_size)
+    repeated, alone = apart(df, keys, F.broadcast(groups))
+    return number(repeated, keys, order, out, block_size).unionByName(alone.withColumn(out, F.lit(1).cast("bigint")))
+
+
+def number_groups(df: DataFrame, keys: Sequence[str], order: str, out: str, block_size: int) -> DataFrame:
+    """Number the rows of groups that each fit in a block."""
+    whole = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
+    return df.withColumn(out, F.row_number().over(whole).cast("bigint"))
+
+
+def number_blocks(df: DataFrame, keys: Sequence[str], order: str, out: str, block_size: int) -> DataFrame:
+    """Number the rows of groups of any size, block by block."""
     o = F.col(order)
-    if df.groupBy(*keys).count().filter(F.col("count") > block_size).isEmpty():
-        whole = Window.partitionBy(*keys).orderBy(o.asc_nulls_first())
-        return df.withColumn(out, F.row_number().over(whole).cast("bigint"))
     with_block = df.withColumn("__block", F.coalesce(F.floor(o / F.lit(block_size)), F.lit(None).cast("bigint")))
     parts = [*keys, "__block"]
     inner = with_block.withColumn(

@@ -27,6 +27,13 @@ def test_number_rows_matches_row_number_with_many_blocks_and_without(spark, bloc
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_rows_without_repeats_are_numbered_where_they_are(spark):
+    df = spark.range(1000).withColumn("k", F.when(F.col("id") < 4, 1).otherwise(-F.col("id")))
+    got = number_rows(df, ["k"], "id", "rn").collect()
+    assert [(r.id, r.rn) for r in got if r.k < 0] == [(i, 1) for i in range(4, 1000)]
+    assert sorted((r.id, r.rn) for r in got if r.k == 1) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
 def test_first_per_key_keeps_lowest_id_with_null_keys(spark):
     df = spark.createDataFrame(
         [(None, 5), (None, 3), ("a", 9), ("a", 2), ("b", 1)], "k string, id long"
